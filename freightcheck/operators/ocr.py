@@ -1,16 +1,16 @@
 """Tables, form fields and linehaul lines from OCR output.
 
 Input is ``ocr_pages(path, page, blocks)``: one row per page holding the
-page's block graph. Block ids resolve within a page, so a page is resolved
-on its own row with Spark's higher-order array functions: an id-to-block
-map per page, then tables, cells and key/value pairs looked up in it. No
-shuffle is needed to rebuild grids or fields, and pages of one document
-spread over all tasks.
+page's block graph. Blocks are exploded into a table of their own, and the
+graph's id references (table to cell, cell to word, key to value) become
+equi-joins on (path, page, id). Ids are unique within a page, so these
+joins spread evenly however large one document is, and every step stays in
+generated code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightcheck.functions.cells import MONEY, QTY, digits_and_points, first_digits, is_blank, number
@@ -37,30 +37,53 @@ LINEHAUL_HEADER_PATTERNS = {
     "bsb": "BSB: ",
 }
 OCR_DATE_FORMAT = "d MMM yyyy"
+PAGE = ["path", "page"]
 
 
 def unique_pages(pages: DataFrame) -> DataFrame:
     """One row per (path, page); identical copies of a page are dropped."""
-    return pages.dropDuplicates(["path", "page"])
+    return pages.dropDuplicates(PAGE)
 
 
 def _related(block: Column, kind: str) -> Column:
     """All ids of ``block``'s relationships of one type, in order."""
-    rels = F.filter(F.coalesce(block["Relationships"], F.array()), lambda r: r["Type"] == kind)
+    rels = F.filter(F.coalesce(block, F.array()), lambda r: r["Type"] == kind)
     return F.flatten(F.transform(rels, lambda r: F.coalesce(r["Ids"], F.array().cast("array<string>"))))
 
 
-def _id_map(blocks: Column, keep, value) -> Column:
-    """A per-page map from block id to ``value(block)`` for blocks passing ``keep``."""
-    return F.map_from_entries(F.transform(F.filter(blocks, keep), lambda b: F.struct(b["Id"], value(b))))
+def blocks_table(pages: DataFrame) -> DataFrame:
+    """One row per block: path, page, pos (array order), id, type, text and links."""
+    return (unique_pages(pages)
+            .select(*PAGE, F.posexplode("blocks").alias("pos", "b"))
+            .select(*PAGE, "pos", F.col("b.Id").alias("id"), F.col("b.BlockType").alias("type"),
+                    F.col("b.Text").alias("text"), F.col("b.SelectionStatus").alias("selection"),
+                    F.col("b.RowIndex").alias("row_index"), F.col("b.ColumnIndex").alias("column_index"),
+                    F.coalesce(F.array_contains("b.EntityTypes", "KEY"), F.lit(False)).alias("is_key"),
+                    _related(F.col("b.Relationships"), "CHILD").alias("children"),
+                    F.element_at(_related(F.col("b.Relationships"), "VALUE"), -1).alias("value_id")))
 
 
-def _resolve(ids: Column, by_id: Column) -> Column:
-    return F.transform(ids, lambda i: F.try_element_at(by_id, i))
+def _children(blocks: DataFrame, parent_types: list[str]) -> DataFrame:
+    """Child links of blocks of the given types: parent id, child position, child id."""
+    return (blocks.filter(F.col("type").isin(*parent_types))
+            .select(*PAGE, F.col("id").alias("parent_id"),
+                    F.posexplode("children").alias("child_pos", "child_id")))
 
 
-def _word(b: Column) -> Column:
-    return F.concat(b["Text"], F.lit(" "))
+def _joined_text(links: DataFrame, pieces: DataFrame, sep: str) -> DataFrame:
+    """Per parent: the child pieces joined in child order."""
+    return (links.join(pieces, (links.path == pieces.path) & (links.page == pieces.page)
+                       & (links.child_id == pieces.id))
+            .select(links.path, links.page, "parent_id", "child_pos", "piece")
+            .groupBy(*PAGE, "parent_id")
+            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("child_pos", "piece"))),
+                                          lambda x: x["piece"]), sep).alias("text")))
+
+
+def _numbered(blocks: DataFrame, cond: Column, out: str) -> DataFrame:
+    """Blocks meeting ``cond`` numbered from 1 per page in array order."""
+    return (blocks.filter(cond)
+            .withColumn(out, F.row_number().over(Window.partitionBy(*PAGE).orderBy("pos")).cast("int")))
 
 
 def table_cells(pages: DataFrame) -> DataFrame:
@@ -68,75 +91,59 @@ def table_cells(pages: DataFrame) -> DataFrame:
 
     ``table_no`` counts a page's TABLE blocks from 1; ``cells`` holds columns
     1 to the table's highest ColumnIndex, NULL where there is no cell. A
-    cell's text is its words (or tick-box states) joined by one space.
-
-    Each page is resolved on its own row in stages: small id maps (child
-    text, cell position and children), then one row per table with its
-    cells, then one row per table row.
+    cell's text is its words (or tick-box states) joined by one space; a
+    cell without children gives ''.
     """
-    blocks = F.col("blocks")
-    with_maps = unique_pages(pages).select(
-        "path", "page",
-        _id_map(blocks, lambda b: b["BlockType"].isin("WORD", "SELECTION_ELEMENT"),
-                lambda b: F.when(b["BlockType"] == "WORD", b["Text"]).otherwise(b["SelectionStatus"]))
-        .alias("_text"),
-        _id_map(blocks, lambda b: b["BlockType"] == "CELL",
-                lambda b: F.struct(b["RowIndex"].alias("r"), b["ColumnIndex"].alias("c"),
-                                   _related(b, "CHILD").alias("kids"))).alias("_cell"),
-        F.transform(F.filter(blocks, lambda b: b["BlockType"] == "TABLE"),
-                    lambda t: _related(t, "CHILD")).alias("_tables"))
-    per_table = with_maps.select("path", "page", "_text", "_cell",
-                                 F.posexplode("_tables").alias("_t", "_cell_ids"))
-    grids = per_table.select(
-        "path", "page", (F.col("_t") + 1).cast("int").alias("table_no"),
-        F.transform(F.filter(_resolve(F.col("_cell_ids"), F.col("_cell")), lambda c: c.isNotNull()),
-                    lambda c: F.struct(c["r"].alias("r"), c["c"].alias("c"),
-                                       F.array_join(_resolve(c["kids"], F.col("_text")), " ").alias("text")))
-        .alias("_grid"))
-    rows = grids.select(
-        "path", "page", "table_no",
-        F.coalesce(F.array_max(F.transform("_grid", lambda g: g["c"])), F.lit(0)).alias("_width"),
-        F.transform(F.array_sort(F.array_distinct(F.filter(F.transform("_grid", lambda g: g["r"]),
-                                                           lambda r: r.isNotNull()))),
-                    lambda r: F.struct(r.alias("r"), F.filter("_grid", lambda g: g["r"] == r).alias("cells")))
-        .alias("_rows"))
-    one_row = rows.select("path", "page", "table_no", "_width", F.explode("_rows").alias("_row"))
-    width = F.col("_width")
-    texts = F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))),
-                        lambda j: F.get(F.filter(F.col("_row.cells"), lambda g: g["c"] == j), 0)["text"])
-    return one_row.select(
-        "path", "page", "table_no", F.col("_row.r").cast("int").alias("row_index"),
-        F.when(width >= 1, texts).otherwise(F.array().cast("array<string>")).alias("cells"))
+    blocks = blocks_table(pages)
+    pieces = (blocks.filter(F.col("type").isin("WORD", "SELECTION_ELEMENT"))
+              .select(*PAGE, "id", F.when(F.col("type") == "WORD", F.col("text"))
+                      .otherwise(F.col("selection")).alias("piece")))
+    cell_text = _joined_text(_children(blocks, ["CELL"]), pieces, " ")
+    cells = (blocks.filter(F.col("type") == "CELL")
+             .select(*PAGE, F.col("id").alias("cell_id"), "row_index", "column_index")
+             .join(cell_text.withColumnRenamed("parent_id", "cell_id"), [*PAGE, "cell_id"], "left")
+             .withColumn("text", F.coalesce("text", F.lit(""))))
+    tables = _numbered(blocks, F.col("type") == "TABLE", "table_no").select(
+        *PAGE, F.col("id").alias("parent_id"), "table_no")
+    in_table = (_children(blocks, ["TABLE"]).join(tables, [*PAGE, "parent_id"])
+                .withColumnRenamed("child_id", "cell_id")
+                .join(cells, [*PAGE, "cell_id"])
+                .select(*PAGE, "table_no", "child_pos", "row_index", "column_index", "text"))
+    width = Window.partitionBy(*PAGE, "table_no")
+    rows = (in_table.withColumn("_width", F.max("column_index").over(width))
+            .filter(F.col("row_index").isNotNull())
+            .groupBy(*PAGE, "table_no", "row_index")
+            .agg(F.max("_width").alias("_width"),
+                 F.array_sort(F.collect_list(F.struct("column_index", "child_pos", "text"))).alias("_cells")))
+    texts = F.transform(F.sequence(F.lit(1), F.greatest(F.col("_width"), F.lit(1))),
+                        lambda j: F.get(F.filter("_cells", lambda g: g["column_index"] == j), 0)["text"])
+    return rows.select(*PAGE, "table_no", F.col("row_index").cast("int").alias("row_index"),
+                       F.when(F.coalesce(F.col("_width"), F.lit(0)) >= 1, texts)
+                       .otherwise(F.array().cast("array<string>")).alias("cells"))
 
 
 def key_values(pages: DataFrame) -> DataFrame:
     """Form fields of every page as ordered (key, value) text, duplicates kept.
 
     Each word is followed by one space; a ticked box in a value adds 'X '.
-    The value is the block named by the key's last VALUE id.
+    The value is the block named by the key's last VALUE id; '' when there
+    is none or it has no children.
     """
-    blocks = F.col("blocks")
-    with_maps = unique_pages(pages).select(
-        "path", "page",
-        _id_map(blocks, lambda b: b["BlockType"] == "WORD", _word).alias("_key_piece"),
-        _id_map(blocks, lambda b: b["BlockType"].isin("WORD", "SELECTION_ELEMENT"),
-                lambda b: F.when(b["BlockType"] == "WORD", _word(b))
-                .when(b["SelectionStatus"] == "SELECTED", F.lit("X "))).alias("_value_piece"),
-        _id_map(blocks, lambda b: b["BlockType"] == "KEY_VALUE_SET",
-                lambda b: _related(b, "CHILD")).alias("_kids"),
-        F.transform(F.filter(blocks, lambda b: (b["BlockType"] == "KEY_VALUE_SET")
-                             & F.coalesce(F.array_contains(b["EntityTypes"], "KEY"), F.lit(False))),
-                    lambda k: F.struct(_related(k, "CHILD").alias("kids"),
-                                       F.element_at(_related(k, "VALUE"), -1).alias("value_id")))
-        .alias("_keys"))
-    per_key = with_maps.select("path", "page", "_key_piece", "_value_piece", "_kids",
-                               F.posexplode("_keys").alias("_k", "_key"))
-    value_kids = F.when(F.col("_key.value_id").isNotNull(),
-                        F.try_element_at(F.col("_kids"), F.col("_key.value_id")))
-    return per_key.select(
-        "path", "page", (F.col("_k") + 1).cast("int").alias("key_no"),
-        F.array_join(_resolve(F.col("_key.kids"), F.col("_key_piece")), "").alias("key"),
-        F.coalesce(F.array_join(_resolve(value_kids, F.col("_value_piece")), ""), F.lit("")).alias("value"))
+    blocks = blocks_table(pages)
+    words = (blocks.filter(F.col("type") == "WORD")
+             .select(*PAGE, "id", F.concat(F.col("text"), F.lit(" ")).alias("piece")))
+    ticks = (blocks.filter((F.col("type") == "SELECTION_ELEMENT") & (F.col("selection") == "SELECTED"))
+             .select(*PAGE, "id", F.lit("X ").alias("piece")))
+    links = _children(blocks, ["KEY_VALUE_SET"])
+    set_text = _joined_text(links, words, "")
+    value_text = _joined_text(links, words.unionByName(ticks), "")
+    keys = _numbered(blocks, (F.col("type") == "KEY_VALUE_SET") & F.col("is_key"), "key_no") \
+        .select(*PAGE, "key_no", F.col("id").alias("parent_id"), "value_id")
+    return (keys.join(set_text, [*PAGE, "parent_id"], "left")
+            .select(*PAGE, "key_no", "value_id", F.coalesce("text", F.lit("")).alias("key"))
+            .join(value_text.select(*PAGE, F.col("parent_id").alias("value_id"), F.col("text").alias("value")),
+                  [*PAGE, "value_id"], "left")
+            .select(*PAGE, "key_no", "key", F.coalesce("value", F.lit("")).alias("value")))
 
 
 def linehaul_lines(table_rows: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightcheck.operators import audit, extract, matching, ocr, ratecards, review
-from freightcheck.session import checkpoint_dir
 from freightcheck.sources.tables import read_table
 
 from freightcheck.plans.workflow import (CARRIERS, STATUSES,
@@ -41,15 +40,14 @@ class AuditPlan:
         return read_table(self.spark, self.base, name)
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Cut the lineage of a table that many reports build on.
+        """Share a table that many reports build on.
 
-        With a shared checkpoint folder configured (``spark.checkpoint.dir``)
-        the table is written there once and read back, so lost executors
-        recompute from the checkpoint and later plans stay small. Without
-        one it is persisted (memory, then disk), which keeps plans small too.
+        The table is persisted (memory, then disk): a report's plan then
+        refers to it instead of repeating its derivation, and it is computed
+        once per session. Its lineage stays intact, so a lost executor's
+        blocks are recomputed. Jobs that hand tables on to other jobs write
+        them out instead (see ``freightcheck.plans.batch``).
         """
-        if checkpoint_dir(self.spark):
-            return df.checkpoint(eager=True)
         return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     # ----- inputs ---------------------------------------------------------
