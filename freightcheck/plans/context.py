@@ -30,13 +30,17 @@ class AuditPlan:
     """Every derived audit table over the input tables under ``base``."""
 
     def __init__(self, spark: SparkSession, base: str, vendor: str = DEFAULT_VENDOR,
-                 parcel_state: str = "NSW"):
+                 parcel_state: str = "NSW", inputs: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
         self.vendor = vendor
         self.parcel_state = parcel_state
+        self.inputs = dict(inputs or {})
 
     def table(self, name: str) -> DataFrame:
+        """Input table ``name``: a caller-given frame, else the stored table."""
+        if name in self.inputs:
+            return self.inputs[name]
         return read_table(self.spark, self.base, name)
 
     def keep(self, df: DataFrame) -> DataFrame:
@@ -94,7 +98,9 @@ class AuditPlan:
 
     @cached_property
     def order_report(self) -> DataFrame:
-        return self.keep(extract.order_report(self.sheet_rows))
+        # Order reports are reference data: always every stored report.
+        return self.keep(extract.order_report(self.table("reference_sheet_rows")
+                                              if "reference_sheet_rows" in self.inputs else self.sheet_rows))
 
     @cached_property
     def ocr_table_cells(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from freightcheck.operators import ocr
 from freightcheck.plans import dashboards, insights, reports, workflow
-from freightcheck.plans.context import AuditPlan, CARRIERS, STATE_LIST, STATUSES
+from freightcheck.plans.context import AuditPlan, CARRIERS, DEFAULT_VENDOR, STATE_LIST, STATUSES
 
 # Carrier order of the status count report.
 STATUS_COUNT_CARRIERS = ("COLDCHAIN", "LINEHAUL", "PARCEL")
@@ -150,6 +150,18 @@ def invoice_stage_lookup(spark: SparkSession, base: str) -> DataFrame:
     return workflow.stage_lookup(_plan(spark, base).stage_log)
 
 
+def incremental_invoice_intake(spark: SparkSession, base: str) -> DataFrame:
+    """Register built by streaming the upload log through intake, audit and storage."""
+    from freightcheck.streaming.intake import incremental_register
+    return incremental_register(spark, base, DEFAULT_VENDOR)
+
+
+def status_update_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Current statuses built by streaming the review decisions."""
+    from freightcheck.streaming.status import streamed_statuses
+    return streamed_statuses(spark, base)
+
+
 # ----- invoice reports -------------------------------------------------------
 def sales_line_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.sales_line_report(_plan(spark, base).sales)
