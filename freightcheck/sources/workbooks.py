@@ -1,0 +1,153 @@
+"""Decoding uploaded Excel workbooks into ordered sheet rows.
+
+Workbooks are read with Spark's ``binaryFile`` source, one file per row,
+and decoded inside tasks by ``mapInPandas``: an .xlsx file is a zip of XML
+parts, read here with the standard library (shared and inline strings,
+numbers, booleans; sparse cells). Each task decodes whole workbooks, so
+one workbook must fit in a task's memory; workbooks spread over all tasks.
+
+Output rows match the decoded-sheet table: ``path, sheet, sheet_no,
+row_no, cells`` with cells as text, padded to the sheet width (from the
+sheet's dimension, else its widest row), empty cells NULL.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SHEET_ROW_SCHEMA = "path string, sheet string, sheet_no int, row_no int, cells array<string>"
+
+NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+      "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+      "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+
+
+def column_index(letters: str) -> int:
+    """Zero-based column of an A1-style column name."""
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+
+
+def _shared_strings(book: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in book.namelist():
+        return []
+    root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
+    return [_text(si) for si in root.findall("m:si", NS)]
+
+
+def _sheet_parts(book: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """(sheet name, part path) in workbook order."""
+    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", NS)}
+    wb = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    out = []
+    for s in wb.findall("m:sheets/m:sheet", NS):
+        target = targets[s.get(REL_ID)].lstrip("/")
+        out.append((s.get("name"), target if target.startswith("xl/") else f"xl/{target}"))
+    return out
+
+
+def _cell_value(c, shared: list[str]) -> str | None:
+    kind = c.get("t")
+    if kind == "inlineStr":
+        node = c.find("m:is", NS)
+        return None if node is None else _text(node)
+    v = c.find("m:v", NS)
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    return v.text
+
+
+def decode_workbook(path: str, content: bytes, sheets: set[str] | None = None) -> Iterator[tuple]:
+    """Yield (path, sheet, sheet_no, row_no, cells) for every row of a workbook."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    shared = _shared_strings(book)
+    for sheet_no, (name, part) in enumerate(_sheet_parts(book)):
+        if sheets is not None and name not in sheets:
+            continue
+        root = ElementTree.fromstring(book.read(part))
+        width = 0
+        dim = root.find("m:dimension", NS)
+        if dim is not None and ":" in (dim.get("ref") or ""):
+            m = CELL_REF.match(dim.get("ref").split(":")[1])
+            if m:
+                width = column_index(m.group(1)) + 1
+        rows = []
+        for i, row in enumerate(root.iter(f"{{{NS['m']}}}row")):
+            row_no = int(row.get("r")) - 1 if row.get("r") else i
+            values = {}
+            for j, c in enumerate(row.findall("m:c", NS)):
+                m = CELL_REF.match(c.get("r") or "")
+                col = column_index(m.group(1)) if m else j
+                values[col] = _cell_value(c, shared)
+            width = max(width, max(values) + 1 if values else 0)
+            rows.append((row_no, values))
+        for row_no, values in rows:
+            yield (path, name, sheet_no, row_no, [values.get(k) for k in range(width)])
+
+
+def _decoder(root: str, sheets: set[str] | None):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for path, content in zip(batch["path"], batch["content"]):
+                rel = path[len(root):].lstrip("/") if path.startswith(root) else path
+                out.extend(decode_workbook(rel, bytes(content), sheets))
+            yield pd.DataFrame(out, columns=["path", "sheet", "sheet_no", "row_no", "cells"])
+    return decode
+
+
+def scan_workbooks(spark: SparkSession, root: str, pattern: str = "*.xlsx",
+                   sheets: list[str] | None = None) -> DataFrame:
+    """Decode every workbook under ``root`` (recursively) into sheet rows.
+
+    Paths are given relative to ``root``. With ``sheets`` only those sheets
+    are decoded.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(root))
+    uri_root = _uri(root)
+    return files.select("path", "content").mapInPandas(_decoder(uri_root, set(sheets) if sheets else None),
+                                                       SHEET_ROW_SCHEMA)
+
+
+def _uri(root: str) -> str:
+    if "://" in root or root.startswith("file:"):
+        return root.rstrip("/")
+    return "file:" + root.rstrip("/")
+
+
+def archive_documents(spark: SparkSession, root: str, accepted: DataFrame, target: str) -> DataFrame:
+    """Keep the original bytes of every accepted upload, keyed by its file name.
+
+    Reads the files under ``root`` whose relative path is an accepted
+    upload, writes (path, upload_id, n_bytes, content) as Parquet under
+    ``target`` and returns the stored table.
+    """
+    uri_root = _uri(root)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select(F.expr(f"substring(path, {len(uri_root) + 2})").alias("path"), "content", "length"))
+    docs = (files.join(accepted.select("path", "upload_id"), "path")
+            .select("path", "upload_id", F.col("length").alias("n_bytes"), "content"))
+    docs.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
