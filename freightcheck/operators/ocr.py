@@ -60,7 +60,7 @@ def blocks_table(pages: DataFrame) -> DataFrame:
                     F.col("b.RowIndex").alias("row_index"), F.col("b.ColumnIndex").alias("column_index"),
                     F.coalesce(F.array_contains("b.EntityTypes", "KEY"), F.lit(False)).alias("is_key"),
                     _related(F.col("b.Relationships"), "CHILD").alias("children"),
-                    F.element_at(_related(F.col("b.Relationships"), "VALUE"), -1).alias("value_id")))
+                    F.try_element_at(_related(F.col("b.Relationships"), "VALUE"), F.lit(-1)).alias("value_id")))
 
 
 def _children(blocks: DataFrame, parent_types: list[str]) -> DataFrame:

@@ -142,6 +142,18 @@ def invoice_status_apply(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).current_status
 
 
+def upload_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted uploads that cannot be registered: unknown carrier code or no readable header."""
+    p = _plan(spark, base)
+    return workflow.quarantined_uploads(p.accepted_uploads, p.headers)
+
+
+def unknown_invoice_decisions(spark: SparkSession, base: str) -> DataFrame:
+    """Review decisions naming no registered invoice, for follow-up."""
+    p = _plan(spark, base)
+    return workflow.unmatched_updates(p.register, p.status_updates)
+
+
 def invoice_stage_log(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).stage_log
 
