@@ -86,15 +86,16 @@ def _numbered(blocks: DataFrame, cond: Column, out: str) -> DataFrame:
             .withColumn(out, F.row_number().over(Window.partitionBy(*PAGE).orderBy("pos")).cast("int")))
 
 
-def table_cells(pages: DataFrame) -> DataFrame:
+def table_cells(pages: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Rows of every OCR table as arrays of cell text.
 
     ``table_no`` counts a page's TABLE blocks from 1; ``cells`` holds columns
     1 to the table's highest ColumnIndex, NULL where there is no cell. A
     cell's text is its words (or tick-box states) joined by one space; a
-    cell without children gives ''.
+    cell without children gives ''. ``blocks`` may pass the pages' block
+    table when it is already built.
     """
-    blocks = blocks_table(pages)
+    blocks = blocks if blocks is not None else blocks_table(pages)
     pieces = (blocks.filter(F.col("type").isin("WORD", "SELECTION_ELEMENT"))
               .select(*PAGE, "id", F.when(F.col("type") == "WORD", F.col("text"))
                       .otherwise(F.col("selection")).alias("piece")))
@@ -122,14 +123,14 @@ def table_cells(pages: DataFrame) -> DataFrame:
                        .otherwise(F.array().cast("array<string>")).alias("cells"))
 
 
-def key_values(pages: DataFrame) -> DataFrame:
+def key_values(pages: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Form fields of every page as ordered (key, value) text, duplicates kept.
 
     Each word is followed by one space; a ticked box in a value adds 'X '.
     The value is the block named by the key's last VALUE id; '' when there
     is none or it has no children.
     """
-    blocks = blocks_table(pages)
+    blocks = blocks if blocks is not None else blocks_table(pages)
     words = (blocks.filter(F.col("type") == "WORD")
              .select(*PAGE, "id", F.concat(F.col("text"), F.lit(" ")).alias("piece")))
     ticks = (blocks.filter((F.col("type") == "SELECTION_ELEMENT") & (F.col("selection") == "SELECTED"))

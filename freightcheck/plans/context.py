@@ -102,13 +102,17 @@ class AuditPlan:
         return self.keep(extract.order_report(self.table("reference_sheet_rows")
                                               if "reference_sheet_rows" in self.inputs else self.sheet_rows))
 
+    @cached_property
+    def ocr_blocks(self) -> DataFrame:
+        return ocr.blocks_table(self.ocr_pages)
+
     @cached_property
     def ocr_table_cells(self) -> DataFrame:
-        return ocr.table_cells(self.ocr_pages)
+        return ocr.table_cells(self.ocr_pages, self.ocr_blocks)
 
     @cached_property
     def ocr_key_values(self) -> DataFrame:
-        return ocr.key_values(self.ocr_pages)
+        return ocr.key_values(self.ocr_pages, self.ocr_blocks)
 
     @cached_property
     def linehaul_lines(self) -> DataFrame:

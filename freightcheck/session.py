@@ -34,4 +34,4 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    return spark.sparkContext._jsc.sc().getCheckpointDir().getOrElse(None)
+    return spark.sparkContext.getCheckpointDir()
