@@ -78,19 +78,19 @@ class AuditPlan:
     # ----- extraction -----------------------------------------------------
     @cached_property
     def cold_chain_headers(self) -> DataFrame:
-        return self.keep(extract.cold_chain_header(self.sheet_rows))
+        return extract.cold_chain_header(self.sheet_rows)
 
     @cached_property
     def sales_lines(self) -> DataFrame:
-        return self.keep(extract.sales_lines(self.sheet_rows))
+        return extract.sales_lines(self.sheet_rows)
 
     @cached_property
     def consignment_lines(self) -> DataFrame:
-        return self.keep(extract.consignment_lines(self.sheet_rows))
+        return extract.consignment_lines(self.sheet_rows)
 
     @cached_property
     def parcel_lines(self) -> DataFrame:
-        return self.keep(extract.parcel_lines(self.sheet_rows, self.parcel_state))
+        return extract.parcel_lines(self.sheet_rows, self.parcel_state)
 
     @cached_property
     def parcel_headers(self) -> DataFrame:
@@ -99,8 +99,8 @@ class AuditPlan:
     @cached_property
     def order_report(self) -> DataFrame:
         # Order reports are reference data: always every stored report.
-        return self.keep(extract.order_report(self.table("reference_sheet_rows")
-                                              if "reference_sheet_rows" in self.inputs else self.sheet_rows))
+        return extract.order_report(self.table("reference_sheet_rows")
+                                    if "reference_sheet_rows" in self.inputs else self.sheet_rows)
 
     @cached_property
     def ocr_blocks(self) -> DataFrame:
@@ -120,11 +120,11 @@ class AuditPlan:
 
     @cached_property
     def linehaul_typed(self) -> DataFrame:
-        return self.keep(ocr.typed_linehaul(self.linehaul_lines))
+        return ocr.typed_linehaul(self.linehaul_lines)
 
     @cached_property
     def linehaul_headers(self) -> DataFrame:
-        return self.keep(ocr.linehaul_header(self.ocr_key_values))
+        return ocr.linehaul_header(self.ocr_key_values)
 
     # ----- reference data -------------------------------------------------
     @cached_property
@@ -149,8 +149,8 @@ class AuditPlan:
 
     @cached_property
     def order_lookup(self) -> DataFrame:
-        return self.keep(matching.transfer_order_lookup(self.table("transfer_orders"), self.table("depots"),
-                                                        self.table("stores")))
+        return matching.transfer_order_lookup(self.table("transfer_orders"), self.table("depots"),
+                                              self.table("stores"))
 
     # ----- audits ---------------------------------------------------------
     @cached_property
