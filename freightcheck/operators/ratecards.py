@@ -99,6 +99,7 @@ def parcel_zone_matrix(cards: DataFrame, path: str = PARCEL_CARD_PATH) -> DataFr
                      F.posexplode("cells").alias("col", "text"))
              .filter((F.col("col") >= 1) & F.col("text").isNotNull()))
     comma = F.instr(F.col("text"), ",")
+    # Origin columns of one sheet: as many as the sheet is wide.
     zoned = (cells.join(F.broadcast(origins), "col")
              .select("origin_area", "dest_area", "row_no", "col",
                      F.when(comma > 0, F.expr("substring(text, 1, instr(text, ',') - 1)"))
