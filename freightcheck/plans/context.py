@@ -36,6 +36,7 @@ class AuditPlan:
         self.vendor = vendor
         self.parcel_state = parcel_state
         self.inputs = dict(inputs or {})
+        self._kept: list[DataFrame] = []
 
     def table(self, name: str) -> DataFrame:
         """Input table ``name``: a caller-given frame, else the stored table."""
@@ -52,7 +53,15 @@ class AuditPlan:
         blocks are recomputed. Jobs that hand tables on to other jobs write
         them out instead (see ``freightcheck.plans.batch``).
         """
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop the persisted tables of this plan once its results are stored."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     # ----- inputs ---------------------------------------------------------
     @cached_property
