@@ -19,8 +19,24 @@ from freightcheck.plans.context import AuditPlan, CARRIERS, DEFAULT_VENDOR, STAT
 STATUS_COUNT_CARRIERS = ("COLDCHAIN", "LINEHAUL", "PARCEL")
 
 
+# The plan of the latest job per session. A new job releases the tables the
+# previous one persisted, so a session running many jobs in turn holds only
+# one job's shared tables; a result read after a later job has been built is
+# recomputed, never wrong.
+_LATEST: dict[int, AuditPlan] = {}
+
+
+def _release_previous(spark: SparkSession) -> None:
+    previous = _LATEST.pop(id(spark), None)
+    if previous is not None:
+        previous.release()
+
+
 def _plan(spark: SparkSession, base: str) -> AuditPlan:
-    return AuditPlan(spark, base)
+    _release_previous(spark)
+    plan = AuditPlan(spark, base)
+    _LATEST[id(spark)] = plan
+    return plan
 
 
 # ----- extraction ------------------------------------------------------------
@@ -165,12 +181,14 @@ def invoice_stage_lookup(spark: SparkSession, base: str) -> DataFrame:
 def incremental_invoice_intake(spark: SparkSession, base: str) -> DataFrame:
     """Register built by streaming the upload log through intake, audit and storage."""
     from freightcheck.streaming.intake import incremental_register
+    _release_previous(spark)
     return incremental_register(spark, base, DEFAULT_VENDOR)
 
 
 def status_update_stream(spark: SparkSession, base: str) -> DataFrame:
     """Current statuses built by streaming the review decisions."""
     from freightcheck.streaming.status import streamed_statuses
+    _release_previous(spark)
     return streamed_statuses(spark, base)
 
 
