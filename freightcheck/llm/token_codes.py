@@ -147,5 +147,7 @@ def read_tokens(directory: DataFrame) -> DataFrame:
                         cuts = np.cumsum(own["n_tokens"].to_numpy())[:-1]
                         yield own[["doc_id", "start"]].assign(ids=[x.tobytes() for x in np.split(ids, cuts)])
 
-    dealt = directory.repartitionByRange("file", "first").sortWithinPartitions("file", "first")
+    # Directory rows are small but stand for large reads, so their number doesn't tell how many tasks are needed.
+    tasks = (directory.agg(F.sum("n_tokens")).first()[0] or 0) // FILE_IDS + 1
+    dealt = directory.repartitionByRange(tasks, "file", "first").sortWithinPartitions("file", "first")
     return dealt.mapInPandas(run, "doc_id long, start long, ids binary")

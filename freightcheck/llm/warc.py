@@ -129,7 +129,9 @@ def read_records(index: DataFrame) -> DataFrame:
                         data = source.read_at(size, first)
                         yield _parsed([gzip.decompress(data[a - first:a - first + n]) for a, n in own])
 
-    dealt = index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # Index rows are small but stand for large reads, so their number doesn't tell how many tasks are needed.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES + 1
+    dealt = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
     return dealt.sortWithinPartitions("file", "offset").mapInPandas(
         run, "page_id long, url string, record_type string, refers_to long, payload_digest string, "
              "payload_bytes long, payload binary")
