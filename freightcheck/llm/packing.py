@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from freightcheck.llm.storage import stored
 from freightcheck.llm.tokenizing import encoder
 
+#: Ids that a task hands on at a time.
+OUTPUT_BYTES = 4 << 20
 #: A way to fill a sequence, as uses of each length, and how many sequences are filled so.
 Filling = tuple[dict[int, int], int]
 
@@ -29,18 +31,22 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataF
     Returns ``doc_id, piece, start, length, ids``; ``ids`` holds little-endian
     32-bit numbers. A null or empty text is the end id alone.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end, columns = np.array([end_id], "<u4").tobytes(), ["doc_id", "piece", "start", "length", "ids"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer).encode
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end
+            rows, size = [], 0
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+                ids += end
+                size += len(ids)
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, k, at // 4, len(part) // 4, part))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                if size >= OUTPUT_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         run, "doc_id long, piece int, start long, length long, ids binary")

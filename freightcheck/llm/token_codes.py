@@ -94,7 +94,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
-        encode_text, part = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        encode_texts, part = encoder(tokenizer).encode, TaskContext.get().partitionId()
         files, path = open_files(folder)
         files.create_dir(path, recursive=True)
         rows, texts, size, k = [], [], 0, 0
@@ -107,8 +107,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 part=part, k=k, file=f"{folder}/{name}")
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode_text(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encode_texts(batch["text"])):
+                ids += end
                 rows.append((doc_id, size, len(ids) // 4))
                 texts.append(ids)
                 size += len(ids) // 4

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
-
-import numpy as np
+from array import array
+from collections.abc import Iterable, Iterator
 
 # White space and the rest as the tokenizers' own patterns see them: Python
 # would also count the characters 1C to 1F as white space.
 SPACE, INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 # A text is cut before white space, and after Latin letters where white space
 # or ASCII punctuation follows. Tokens never reach across these places.
-WORDS = re.compile(rf"{SPACE}*(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\s!-/:-@\[-`{{-~])|{INK}+)|{SPACE}+")
-MOST_WORDS = 600_000
+WORD = rf"(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\s!-/:-@\[-`{{-~])|{INK}+)"
+WORDS, SPACED_WORDS = re.compile(WORD), re.compile(rf"{SPACE}*{WORD}|{SPACE}+")
+MOST_WORDS = 1_200_000
+#: Texts that are encoded together.
+TEXTS = 250
 
 
 class WordEncoder:
@@ -31,18 +35,30 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Words that differ only in what the tokenizer ignores are encoded once.
+        plain, spaced, upper = (x.ids for x in self._encode(["a", " a", "A"]))
+        self.words = WORDS if plain == spaced else SPACED_WORDS
+        self.lowers = plain == upper
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        words = WORDS.findall(text or "")
-        known = self.known
-        if new := [w for w in dict.fromkeys(words) if w not in known]:
-            if len(known) + len(new) > MOST_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+    def _encode(self, words: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; a null text has none."""
+        texts = iter(texts)
+        while some := list(itertools.islice(texts, TEXTS)):
+            listed = [self.words.findall(t.lower() if self.lowers and t.isascii() else t) for t in
+                      ("" if t is None else t for t in some)]
+            every = set().union(*listed)
+            new = every.difference(self.known)
+            if len(self.known) + len(new) > MOST_WORDS:
+                self.known.clear()
+                new = every
+            new = list(new)
+            self.known.update(zip(new, (array("I", x.ids).tobytes() for x in self._encode(new))))
+            for words in listed:
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=2)
