@@ -82,7 +82,9 @@ def write_archive(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
                  .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
                  .select(F.col("sha1").alias("same"), "original"))
     marked = rows.join(originals, F.col("sha1") == F.col("same"), "left").select(
-        "page_id", "url", "payload", F.expr("if(page_id <=> original, null, original)").alias("original"))
+        # As texts, since pandas would turn numbers beside nulls into floating-point ones.
+        F.col("page_id").cast("string").alias("page_id"), "url", "payload",
+        F.expr("string(if(page_id <=> original, null, original))").alias("original"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, path = open_files(folder)
