@@ -167,7 +167,9 @@ def parcel_lines(rows: DataFrame, state: str = "NSW") -> DataFrame:
     positions = header_positions(detail.filter(F.col("row_no") == 0), PARCEL_COLUMNS)
     lines = detail.filter(F.col("row_no") != 0).join(positions, "path")
     weight = number(by_position("billed_weight"), QTY)
-    typed = lines.select(
+    # The test comes before rounding, so a very small weight keeps its line.
+    some = number(by_position("billed_weight"), "decimal(38,18)") > 0
+    typed = lines.where(some).select(
         "path", "row_no",
         by_position("customer").alias("customer"),
         by_position("region").alias("region"),
@@ -182,8 +184,7 @@ def parcel_lines(rows: DataFrame, state: str = "NSW") -> DataFrame:
         F.try_to_date(by_position("billing_date"), "yyyy-MM-dd").alias("billing_date"),
         weight.alias("billed_weight"),
         integer(by_position("invoice_id"), "bigint").alias("invoice_id"))
-    return typed.filter((F.col("from_state") == state) & (F.col("to_state") == state)
-                        & (F.col("billed_weight") > 0))
+    return typed.filter((F.col("from_state") == state) & (F.col("to_state") == state))
 
 
 def parcel_header(lines: DataFrame) -> DataFrame:

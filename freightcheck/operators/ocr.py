@@ -40,11 +40,6 @@ OCR_DATE_FORMAT = "d MMM yyyy"
 PAGE = ["path", "page"]
 
 
-def unique_pages(pages: DataFrame) -> DataFrame:
-    """One row per (path, page); identical copies of a page are dropped."""
-    return pages.dropDuplicates(PAGE)
-
-
 def _related(block: Column, kind: str) -> Column:
     """All ids of ``block``'s relationships of one type, in order."""
     rels = F.filter(F.coalesce(block, F.array()), lambda r: r["Type"] == kind)
@@ -53,7 +48,7 @@ def _related(block: Column, kind: str) -> Column:
 
 def blocks_table(pages: DataFrame) -> DataFrame:
     """One row per block: path, page, pos (array order), id, type, text and links."""
-    return (unique_pages(pages)
+    return (pages
             .select(*PAGE, F.posexplode("blocks").alias("pos", "b"))
             .select(*PAGE, "pos", F.col("b.Id").alias("id"), F.col("b.BlockType").alias("type"),
                     F.col("b.Text").alias("text"), F.col("b.SelectionStatus").alias("selection"),

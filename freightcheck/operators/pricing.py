@@ -34,18 +34,20 @@ def price_charge_text(text: Column) -> Column:
     Numbers are digit runs with an optional '.digits' part. The result sums
     quantity x price over triples from the left, a final pair counting,
     unrounded. A lone trailing number makes the text unpriceable: price 0,
-    ``rate_matched`` false. Returns struct(calculated, rate_matched, numbers).
+    ``rate_matched`` false. If a number or the sum is too large, the price is
+    NULL and ``rate_matched`` false, so the line goes to review. Returns struct(calculated, rate_matched, numbers).
     """
     nums = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\d+(\.\d+)?"), F.lit(0)),
                        lambda s: s.try_cast("decimal(20,6)"))
     n = F.size(nums)
     products = F.transform(
-        nums, lambda x, i: F.when((i % 3 == 0) & (i + 1 < n), F.try_multiply(x, F.get(nums, i + 1))))
+        nums, lambda x, i: F.when((i % 3 == 0) & (i + 1 < n), F.try_multiply(x, F.get(nums, i + 1))).otherwise(
+            F.lit(0)))
     total = F.aggregate(products, F.lit(0).cast("decimal(38,12)"),
-                        lambda acc, p: F.coalesce(F.try_add(acc, p), acc).cast("decimal(38,12)"))
+                        lambda acc, p: F.try_add(acc, p).cast("decimal(38,12)")).try_cast(MONEY)
     priced = n % 3 != 1
-    return F.struct(F.when(priced, total.try_cast(MONEY)).otherwise(F.lit(0).cast(MONEY)).alias("calculated"),
-                    priced.alias("rate_matched"), n.alias("numbers"))
+    return F.struct(F.when(priced, total).otherwise(F.lit(0).cast(MONEY)).alias("calculated"),
+                    (priced & total.isNotNull()).alias("rate_matched"), n.alias("numbers"))
 
 
 def carton_price(zone: Column, cartons: Column, tariff: dict[str, tuple[int, int]] = CARTON_TARIFF,

@@ -1,9 +1,8 @@
 """Reading the audit input tables.
 
-Every input is one Parquet table per name under a base folder. Tables that
-may carry identical copies of a row (decoded sheets, OCR pages, review
-decisions) are reduced to one row per natural key where an operator needs it;
-the readers here only select the table.
+Every input is one Parquet table per name under a base folder. Review
+decisions may be delivered twice and are reduced to one row per update where
+they are used; decoded sheets and OCR pages hold every row once.
 """
 
 from __future__ import annotations
@@ -22,13 +21,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def sheet(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Rows of one named sheet, one row per (path, row_no).
+    """Rows of one named sheet; the filters are pushed to the Parquet scan.
 
-    Decoded sheets may hold identical copies of a row; they are dropped so
-    that every sheet row is seen once. The filter on the sheet name (and the
-    optional path) is pushed to the Parquet scan.
+    The decoder writes every sheet row once, so the rows need no shuffle.
     """
     out = rows.filter(rows.sheet == name)
     if path is not None:
         out = out.filter(out.path == path)
-    return out.dropDuplicates(["path", "sheet_no", "row_no"])
+    return out

@@ -35,9 +35,7 @@ DECISION_SCHEMA = StructType([
 def decision_stream(spark: SparkSession, base: str) -> DataFrame:
     schema = read_table(spark, base, "status_updates").schema
     return (spark.readStream.schema(schema).format("parquet")
-            .option("pathGlobFilter", "status_updates.parquet")
-            .option("maxFilesPerTrigger", 1)
-            .load(base))
+            .load(f"{base.rstrip('/')}/status_updates.parque[t]"))
 
 
 def latest_decision_stream(updates: DataFrame) -> DataFrame:

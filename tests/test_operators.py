@@ -223,7 +223,7 @@ def _page(spark):
     schema = ("path string, page int, blocks array<struct<Id:string, BlockType:string, Text:string, "
               "SelectionStatus:string, RowIndex:int, ColumnIndex:int, EntityTypes:array<string>, "
               "Relationships:array<struct<Type:string, Ids:array<string>>>>>")
-    return spark.createDataFrame([("x.pdf", 1, blocks), ("x.pdf", 1, blocks)], schema)
+    return spark.createDataFrame([("x.pdf", 1, blocks)], schema)
 
 
 def test_ocr_tables_and_fields(spark):

@@ -5,11 +5,13 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
+
 from freightcheck.plans import jobs
-from freightcheck.plans.batch import read_stored, run_audit
+from freightcheck.plans.batch import read_stored, run_audit, write_partition
 from freightcheck.plans.context import DEFAULT_VENDOR
 from freightcheck.sources.tables import read_table
-from freightcheck.streaming.intake import process_uploads, run_intake
+from freightcheck.streaming.intake import process_uploads, run_intake, upload_stream
 from freightcheck.streaming.status import streamed_statuses
 
 REGISTER_COLUMNS = ["invoice_path", "invoice_type", "invoice_id", "total", "uploaded_at", "vendor", "status"]
@@ -71,3 +73,23 @@ def test_stored_run_is_idempotent(spark, sf0001):
     assert counts["stage_log"] >= 5 * counts["register"]
     summary = read_stored(spark, target, "linehaul_summary")
     assert "payment_advice" in summary.columns
+
+
+@pytest.mark.parametrize("parts", [0, 3])
+def test_upload_stream_reads_a_file_and_a_folder_in_one_batch(spark, sf0001, tmp_path, parts):
+    uploads = spark.read.parquet(f"{sf0001}/landing_files.parquet")
+    if parts:
+        uploads.repartition(parts).write.parquet(f"{tmp_path}/landing_files.parquet")
+    batches = []
+    query = (upload_stream(spark, str(tmp_path) if parts else sf0001).writeStream
+             .foreachBatch(lambda df, _: batches.append(df.count()))
+             .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert batches == [uploads.count()]
+
+
+def test_replay_with_no_rows_clears_the_batch(spark, tmp_path):
+    rows = spark.range(3)
+    for batch_id, df in ((1, rows), (2, rows), (1, rows.limit(0))):
+        write_partition(df, str(tmp_path), "facts", batch_id)
+    assert [r.batch_id for r in read_stored(spark, str(tmp_path), "facts").select("batch_id").distinct().collect()] == [2]
