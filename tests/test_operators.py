@@ -232,3 +232,9 @@ def test_ocr_tables_and_fields(spark):
     assert cells == {1: ["Collection Date", "SELECTED"], 2: [None, ""]}
     kv = [(r.key_no, r.key, r.value) for r in ocr.key_values(pages).orderBy("key_no").collect()]
     assert kv == [(1, "Due Date: ", "5 Apr X "), (2, "Due ", "")]
+
+
+def test_charge_text_with_a_number_too_large_goes_to_review(spark):
+    df = spark.createDataFrame([("10 x 2.00 = 20.00, 123456789012345 x 2 = 1",), ("10 x 2.00 = 20.00",)], "t string")
+    got = [tuple(r.p)[:2] for r in df.select(pricing.price_charge_text(F.col("t")).alias("p")).collect()]
+    assert got == [(None, False), (20, True)]
