@@ -57,9 +57,7 @@ def token_files(spark: SparkSession, base: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones that aren't held out."""
     docs = with_fold(table(spark, base, "documents").select("doc_id", "text"))
-    labels = table(spark, base, "labels").select(F.col("doc_id").alias("labelled"), "toxic")
-    known = docs.where("NOT held_out AND doc_id IS NOT NULL").join(labels, F.col("doc_id") == F.col("labelled"))
-    scored = toxicity.score(docs, toxicity.train(known))
+    scored = toxicity.score(docs, toxicity.train(docs.where("NOT held_out"), table(spark, base, "labels")))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 

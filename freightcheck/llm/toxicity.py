@@ -26,6 +26,8 @@ FACTORS = np.array([2246822519, 3266489917, 374761393, 2654435769], np.uint32)
 ENDS = np.array([ord(c) for c in ".!?\n"], np.uint32)
 #: A longer sentence is cut, so that a single insult isn't lost in it.
 LONGEST = 60
+#: Values of the hash by which documents are sampled.
+PLACES = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -81,18 +83,19 @@ def top_score(text: str | None, weights: np.ndarray) -> float:
     return sentence_scores(codes, weights).max() if len(codes) else -math.inf
 
 
-def train(labelled: DataFrame, sample: int = 1000, landmarks: int = 320, seed: int = 7) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 1000, landmarks: int = 320, seed: int = 7) -> Model:
     """Fit the machine on the sentences of at most ``sample`` texts of each label.
 
-    Reads ``text`` and ``toxic`` (1 or 0) of ``labelled``; the sample takes the
-    texts with the smallest hashes, so it doesn't depend on the order of rows.
+    Reads ``doc_id`` and ``text`` of ``docs`` and ``doc_id`` and ``toxic`` (1 or
+    0) of ``labels``. The sample takes the documents whose ids have the smallest
+    hashes, so it doesn't depend on the order of rows; repeated ids count once.
     Labels are those of whole texts. So the sentence of a toxic text whose
     sequences set toxic texts apart the most is taken for toxic, and any
     sentence of the other texts for harmless. Without texts of both labels
     every text gets score 0.
     """
-    texts = labelled.where("length(text) > 0 AND toxic IN (0, 1)").select("text", "toxic")
-    picked = [texts.where(F.col("toxic") == k).orderBy(F.xxhash64("text")).limit(sample).toPandas() for k in (0, 1)]
+    texts = _sampled(docs, labels, sample).toPandas()
+    picked = [texts[texts["toxic"] == k] for k in (0, 1)]
     clean, toxic = ([c for c in map(characters, own["text"]) if len(c)] for own in picked)
     if not clean or not toxic:
         return Model(np.zeros(1 << BITS, np.float32), 0.0, -math.inf)
@@ -111,6 +114,23 @@ def train(labelled: DataFrame, sample: int = 1000, landmarks: int = 320, seed: i
     return Model(weights, *_probability(tops, np.repeat([0.0, 1.0], [len(clean), len(toxic)])))
 
 
+def _sampled(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``sample`` documents of each label; only these texts are moved."""
+    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    filled = docs.where("length(text) > 0 AND doc_id IS NOT NULL")
+    keys = (filled.select("doc_id").distinct().join(known, "doc_id")
+            .withColumn("place", F.expr(f"pmod(xxhash64(doc_id), {PLACES}L)")))
+    sizes = {row["toxic"]: row["n"] for row in keys.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    # The bound lets through a few more than needed, so few keys are sorted however many there are.
+    parts = [keys.where((F.col("toxic") == k) & (F.col("place") <= PLACES * min(1.0, 1.3 * sample / n)))
+             .orderBy("place", "doc_id").limit(sample) for k, n in sizes.items()]
+    if not parts:
+        return docs.select("text", F.lit(0).alias("toxic")).limit(0)
+    chosen = functools.reduce(DataFrame.unionByName, parts).select("doc_id", "toxic")
+    return (filled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic")).orderBy("doc_id"))
+
+
 def _contrast(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
     """How much likelier each sequence is in a toxic text, as a logarithm, 0 if it isn't or is rare."""
     counts = []
