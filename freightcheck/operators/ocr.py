@@ -142,6 +142,11 @@ def key_values(pages: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
             .select(*PAGE, "key_no", "key", F.coalesce("value", F.lit("")).alias("value")))
 
 
+def charge_tables(table_rows: DataFrame) -> DataFrame:
+    """The paths in which the header row of a linehaul charge table was found."""
+    return table_rows.filter(F.get(F.col("cells"), 0).contains(HEADER_MARKER)).select("path").distinct()
+
+
 def linehaul_lines(table_rows: DataFrame) -> DataFrame:
     """Charge lines of every linehaul invoice from its stacked OCR tables.
 

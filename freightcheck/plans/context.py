@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from freightcheck.operators import audit, extract, matching, ocr, ratecards, review
 from freightcheck.sources.tables import read_table
 
-from freightcheck.plans.workflow import (CARRIERS, STATUSES,
-                                        apply_status_updates, new_uploads, register_invoices, stage_log)
+from freightcheck.plans.workflow import (CARRIERS, STATUSES, apply_status_updates, new_uploads,
+                                        quarantined_uploads, registered_invoices, stage_log,
+                                        with_initial_status)
+
 # States of the dashboards' state list.
 STATE_LIST = ("NSW", "VIC", "QLD", "WA", "SA", "TAS", "NT", "ACT")
 
@@ -198,9 +200,21 @@ class AuditPlan:
                 .unionByName(self.linehaul_headers.select(*cols).withColumn("invoice_type", F.lit("LINEHAUL")))
                 .unionByName(self.parcel_headers.select(*cols).withColumn("invoice_type", F.lit("PARCEL"))))
 
+    @cached_property
+    def registered(self) -> DataFrame:
+        """The registered invoices without their status, for reports that need no audit to know them.
+
+        It isn't persisted, so a report on one carrier reads only that carrier's documents.
+        """
+        return registered_invoices(self.accepted_uploads, self.headers, self.vendor)
+
     @cached_property
     def register(self) -> DataFrame:
-        return self.keep(register_invoices(self.accepted_uploads, self.headers, self.review_flags, self.vendor))
+        return self.keep(with_initial_status(self.registered, self.review_flags))
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return quarantined_uploads(self.accepted_uploads, self.headers, ocr.charge_tables(self.ocr_table_cells))
 
     @cached_property
     def current_status(self) -> DataFrame:

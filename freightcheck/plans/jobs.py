@@ -159,9 +159,11 @@ def invoice_status_apply(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upload_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted uploads that cannot be registered: unknown carrier code or no readable header."""
-    p = _plan(spark, base)
-    return workflow.quarantined_uploads(p.accepted_uploads, p.headers)
+    """Accepted uploads that cannot be registered: unknown carrier code or no readable header.
+
+    Linehaul invoices whose charge table was not found are listed too.
+    """
+    return _plan(spark, base).quarantine
 
 
 def unknown_invoice_decisions(spark: SparkSession, base: str) -> DataFrame:
@@ -221,22 +223,22 @@ def _summaries(p: AuditPlan) -> dict[str, DataFrame]:
 
 def sales_variance(spark: SparkSession, base: str) -> DataFrame:
     p = _plan(spark, base)
-    return reports.variance_summary(p.register, p.sales, "COLDCHAIN", reports.sales_rule())
+    return reports.variance_summary(p.registered, p.sales, "COLDCHAIN", reports.sales_rule())
 
 
 def consignment_variance(spark: SparkSession, base: str) -> DataFrame:
     p = _plan(spark, base)
-    return reports.variance_summary(p.register, p.consignments, "COLDCHAIN", reports.consignment_rule())
+    return reports.variance_summary(p.registered, p.consignments, "COLDCHAIN", reports.consignment_rule())
 
 
 def linehaul_variance(spark: SparkSession, base: str) -> DataFrame:
     p = _plan(spark, base)
-    return reports.variance_summary(p.register, p.linehaul, "LINEHAUL", reports.linehaul_rule())
+    return reports.variance_summary(p.registered, p.linehaul, "LINEHAUL", reports.linehaul_rule())
 
 
 def parcel_variance(spark: SparkSession, base: str) -> DataFrame:
     p = _plan(spark, base)
-    return reports.variance_summary(p.register, p.parcels, "PARCEL", reports.parcel_rule())
+    return reports.variance_summary(p.registered, p.parcels, "PARCEL", reports.parcel_rule())
 
 
 def invoices_received(spark: SparkSession, base: str) -> DataFrame:
@@ -254,7 +256,7 @@ def _lines(p: AuditPlan, with_sales: bool = False) -> DataFrame:
 
 
 def invoices_processed(spark: SparkSession, base: str) -> DataFrame:
-    return dashboards.invoices_processed(_plan(spark, base).register, CARRIERS)
+    return dashboards.invoices_processed(_plan(spark, base).registered, CARRIERS)
 
 
 def variances_found(spark: SparkSession, base: str) -> DataFrame:
@@ -308,7 +310,13 @@ def review_queue(spark: SparkSession, base: str) -> DataFrame:
 
 def invoice_total_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     p = _plan(spark, base)
-    return insights.invoice_total_reconciliation(p.register, p.sales, p.linehaul, p.parcels)
+    return insights.invoice_total_reconciliation(p.registered, p.sales, p.linehaul, p.parcels)
+
+
+def carrier_credit_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Linehaul lines billed with a minus sign: credits that would be paid as charges."""
+    p = _plan(spark, base)
+    return insights.credit_lines(p.linehaul_lines, p.linehaul_headers)
 
 
 def duplicate_billed_orders(spark: SparkSession, base: str) -> DataFrame:

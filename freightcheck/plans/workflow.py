@@ -41,32 +41,41 @@ def invoice_documents(accepted: DataFrame) -> DataFrame:
                            F.concat(F.lit("application/"), extension).alias("content_type"))
 
 
-def register_invoices(accepted: DataFrame, headers: DataFrame, flags: DataFrame, vendor: str) -> DataFrame:
-    """One register row per accepted invoice upload with a readable header.
+def registered_invoices(accepted: DataFrame, headers: DataFrame, vendor: str) -> DataFrame:
+    """One row per accepted invoice upload with a readable header, without a status.
 
     Only the three carrier codes are accepted; the header must come from the
     same carrier's extraction of the same path and carry an invoice number.
-    Invoices any of whose lines need review start in ``PERMISSION``.
     """
     known = accepted.filter(F.col("invoice_type").isin(*CARRIERS))
     heads = headers.filter(F.col("invoice_id").isNotNull())
-    flagged = flags.select("path", "needs_review")
     return (known.join(heads, ["path", "invoice_type"])
-            .join(flagged, "path", "left")
             .select(F.col("path").alias("invoice_path"), "invoice_type", "invoice_id",
-                    F.col("total").cast(MONEY).alias("total"), "uploaded_at",
-                    F.lit(vendor).alias("vendor"),
+                    F.col("total").cast(MONEY).alias("total"), "uploaded_at", F.lit(vendor).alias("vendor")))
+
+
+def with_initial_status(registered: DataFrame, flags: DataFrame) -> DataFrame:
+    """The register: invoices any of whose lines need review start in ``PERMISSION``."""
+    flagged = flags.select(F.col("path").alias("invoice_path"), "needs_review")
+    return (registered.join(flagged, "invoice_path", "left")
+            .select(*registered.columns,
                     F.when(F.coalesce("needs_review", F.lit(False)), F.lit("PERMISSION"))
                     .otherwise(F.lit("PENDING")).alias("status")))
 
 
-def quarantined_uploads(accepted: DataFrame, headers: DataFrame) -> DataFrame:
-    """Accepted uploads that cannot be registered, with the reason."""
+def quarantined_uploads(accepted: DataFrame, headers: DataFrame, charge_tables: DataFrame) -> DataFrame:
+    """Accepted uploads that cannot be registered or checked, with the reason.
+
+    ``charge_tables`` lists the linehaul paths whose charge table was found. An
+    invoice without one stays registered, but none of its lines was checked.
+    """
     heads = headers.select("path", "invoice_type", F.col("invoice_id").alias("_id"))
-    joined = accepted.join(heads, ["path", "invoice_type"], "left")
+    found = charge_tables.select("path", F.lit(True).alias("_table"))
+    joined = accepted.join(heads, ["path", "invoice_type"], "left").join(found, "path", "left")
     reason = (F.when(~F.col("invoice_type").isin(*CARRIERS), F.lit("UNKNOWN_CARRIER"))
-              .when(F.col("_id").isNull(), F.lit("NO_READABLE_HEADER")))
-    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("_id")
+              .when(F.col("_id").isNull(), F.lit("NO_READABLE_HEADER"))
+              .when((F.col("invoice_type") == "LINEHAUL") & F.col("_table").isNull(), F.lit("NO_CHARGE_TABLE")))
+    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("_id", "_table")
 
 
 def valid_updates(updates: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import (ArrayType, IntegerType, StringType, StructField,
 from freightcheck.functions.scan import fill_forward, number_rows
 from freightcheck.operators import extract, ocr, pricing
 from freightcheck.operators.matching import match_orders, transfer_order_lookup
-from freightcheck.plans import dashboards, reports
+from freightcheck.plans import dashboards, insights, reports, workflow
 
 D = Decimal
 
@@ -238,3 +238,27 @@ def test_charge_text_with_a_number_too_large_goes_to_review(spark):
     df = spark.createDataFrame([("10 x 2.00 = 20.00, 123456789012345 x 2 = 1",), ("10 x 2.00 = 20.00",)], "t string")
     got = [tuple(r.p)[:2] for r in df.select(pricing.price_charge_text(F.col("t")).alias("p")).collect()]
     assert got == [(None, False), (20, True)]
+
+
+def test_credit_lines(spark):
+    texts = ["-$20.00", "$-20.00", "20.00-", "\u22121,020.50", "-", "20.00", None]
+    lines = spark.createDataFrame([("a" if i else "b", i, t) for i, t in enumerate(texts)], "path string, line_no int, excl_gst string")
+    for name in ocr.LINEHAUL_COLUMNS[:-1]:
+        lines = lines.withColumn(name, F.lit("x"))
+    headers = spark.createDataFrame([("a", 7)], "path string, invoice_id long")
+    got = {r.line_no: (r.invoice_id, r.billed_text, r.charged_amount, r.credit_amount)
+           for r in insights.credit_lines(lines, headers).collect()}
+    assert got == {0: (None, "-$20.00", D(20), D(-20)), 1: (7, "$-20.00", D(20), D(-20)), 2: (7, "20.00-", D(20), D(-20)),
+                   3: (7, "\u22121,020.50", D("1020.5"), D("-1020.5")), 4: (7, "-", None, None)}
+
+
+def test_quarantine_reasons(spark):
+    accepted = spark.createDataFrame([("a", "LINEHAUL"), ("b", "LINEHAUL"), ("c", "LINEHAUL"), ("d", "other"), ("e", "PARCEL")],
+                                     "path string, invoice_type string")
+    headers = spark.createDataFrame([("a", "LINEHAUL", 1), ("b", "LINEHAUL", 2), ("e", "PARCEL", 3)],
+                                    "path string, invoice_type string, invoice_id long")
+    rows = spark.createDataFrame([("a", ["Collection Date", "x"]), ("b", ["COLLECTION DATE"]), ("a", ["1"])],
+                                 "path string, cells array<string>")
+    got = workflow.quarantined_uploads(accepted, headers, ocr.charge_tables(rows))
+    assert {r.path: r.reason for r in got.collect()} == {
+        "b": "NO_CHARGE_TABLE", "c": "NO_READABLE_HEADER", "d": "UNKNOWN_CARRIER"}
