@@ -157,10 +157,7 @@ def audit_parcels(lines: DataFrame, ranges: DataFrame, zones: DataFrame, rates:
     tax-exclusive rate rows. A NULL origin postcode or a postcode in no area
     stops the line there.
     """
-    postcodes = (lines.select(F.col("from_postal_code").alias("postcode"))
-                 .union(lines.select(F.col("to_postal_code").alias("postcode")))
-                 .filter(F.col("postcode").isNotNull()).distinct())
-    areas = postcode_areas(postcodes, ranges)
+    areas = postcode_areas(ranges)
     from_area = areas.select(F.col("postcode").alias("_fpc"), F.col("area").alias("from_area"))
     to_area = areas.select(F.col("postcode").alias("_tpc"), F.col("area").alias("to_area"))
     z = zones.select(F.col("origin_area").alias("_zo"), F.col("dest_area").alias("_zd"),

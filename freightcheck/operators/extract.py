@@ -188,8 +188,14 @@ def parcel_lines(rows: DataFrame, state: str = "NSW") -> DataFrame:
 
 
 def parcel_header(lines: DataFrame) -> DataFrame:
-    """Invoice number (of the first kept line) and total of kept lines per workbook."""
-    return lines.groupBy("path").agg(
+    """Invoice number (of the first kept line) and total of kept lines per workbook.
+
+    One statement may hold a large share of all lines. Dealing its lines out by
+    row first lets adaptive execution split the join that gave them, and each
+    task adds up its own part.
+    """
+    dealt = lines.select("path", "row_no", "invoice_id", "amt_incl_tax").repartition("path", "row_no")
+    return dealt.groupBy("path").agg(
         F.min_by("invoice_id", "row_no").alias("invoice_id"),
         F.sum("amt_incl_tax").cast(MONEY).alias("total"))
 

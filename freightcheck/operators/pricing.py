@@ -1,9 +1,9 @@
 """Re-pricing of invoice lines against rate cards.
 
 Rate cards are fixed-size reference tables, so lookups against them are
-joins with the card on the small side. Range and substring lookups are
-reduced first to the distinct keys of the lines (suburbs, postcodes), which
-are few, then joined back to the lines on equality.
+joins with the card on the small side. Substring lookups are reduced first to
+the distinct suburbs of the lines, which are few, then joined back to the lines
+on equality; postcode ranges are written out as one row per postcode.
 """
 
 from __future__ import annotations
@@ -110,14 +110,13 @@ def pick_break(breaks: Column, kg: Column) -> Column:
     return F.when(F.size(fitting) > 0, F.array_max(fitting))
 
 
-def postcode_areas(postcodes: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Area of each distinct postcode: the containing range of the lowest area row.
+def postcode_areas(ranges: DataFrame) -> DataFrame:
+    """Area of each postcode on the card: that of the lowest area row whose range holds it.
 
-    ``postcodes`` has one column ``postcode``; the range table is fixed and
-    small, so each distinct postcode is tested against it once.
+    Postcodes have four digits, so the result has at most 10,000 rows.
     """
-    return (postcodes.join(F.broadcast(ranges.select("area_row", "area", "lo", "hi")),
-                           (F.col("postcode") >= F.col("lo")) & (F.col("postcode") <= F.col("hi")))
+    return (ranges.where("lo <= hi")
+            .select("area_row", "area", F.explode(F.sequence("lo", "hi")).alias("postcode"))
             .groupBy("postcode")
             .agg(F.min_by("area", "area_row").alias("area")))
 

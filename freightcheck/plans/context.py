@@ -222,4 +222,6 @@ class AuditPlan:
 
     @cached_property
     def stage_log(self) -> DataFrame:
-        return stage_log(self.register, self.current_status)
+        # Only a decision can approve an invoice, so its initial status, which needs every audit, doesn't matter.
+        undecided = self.registered.withColumn("status", F.lit("PENDING"))
+        return stage_log(apply_status_updates(undecided, self.status_updates))

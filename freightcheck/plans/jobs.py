@@ -169,7 +169,7 @@ def upload_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def unknown_invoice_decisions(spark: SparkSession, base: str) -> DataFrame:
     """Review decisions naming no registered invoice, for follow-up."""
     p = _plan(spark, base)
-    return workflow.unmatched_updates(p.register, p.status_updates)
+    return workflow.unmatched_updates(p.registered, p.status_updates)
 
 
 def invoice_stage_log(spark: SparkSession, base: str) -> DataFrame:
@@ -342,11 +342,11 @@ def store_overcharge_top20(spark: SparkSession, base: str) -> DataFrame:
 def monthly_carrier_spend(spark: SparkSession, base: str) -> DataFrame:
     p = _plan(spark, base)
     dated = p.linehaul_headers.select("path", F.col("invoice_date").alias("_inv_date"))
-    lines = (_lines(p, with_sales=True).join(dated, "path", "left")
-             .withColumn("line_date", F.when(F.col("kind") == "LINEHAUL", F.col("_inv_date"))
-                         .otherwise(F.col("line_date")))
-             .drop("_inv_date"))
-    return insights.monthly_spend(lines)
+    lines = _lines(p, with_sales=True)
+    # Linehaul lines take the date of their invoice; the others have their own.
+    linehaul = (lines.where("kind = 'LINEHAUL'").join(dated, "path", "left")
+                .withColumn("line_date", F.col("_inv_date")).drop("_inv_date"))
+    return insights.monthly_spend(lines.where("kind <> 'LINEHAUL'").unionByName(linehaul))
 
 
 def line_gap_percentiles(spark: SparkSession, base: str) -> DataFrame:

@@ -111,15 +111,14 @@ def unmatched_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"]).join(keys, ["invoice_type", "invoice_id"], "left_anti")
 
 
-def stage_log(register: DataFrame, current: DataFrame) -> DataFrame:
-    """Stages reached by each registered invoice, plus approval when approved."""
+def stage_log(current: DataFrame) -> DataFrame:
+    """Stages reached by each registered invoice, plus approval where its current status is approved."""
     stages = F.array(*[F.struct(F.lit(i + 1).alias("stage_no"), F.lit(s).alias("stage"))
                        for i, s in enumerate(STAGES)])
     approved = F.array(F.struct(F.lit(len(STAGES) + 1).alias("stage_no"), F.lit(APPROVAL_STAGE).alias("stage")))
-    status = current.select("invoice_path", F.col("status").alias("_current"))
-    return (register.join(status, "invoice_path", "left")
+    return (current
             .select("invoice_path", "invoice_type", "invoice_id",
-                    F.explode(F.when(F.col("_current") == "APPROVED", F.concat(stages, approved))
+                    F.explode(F.when(F.col("status") == "APPROVED", F.concat(stages, approved))
                               .otherwise(stages)).alias("s"))
             .select("invoice_path", "invoice_type", "invoice_id",
                     F.col("s.stage_no").cast("int").alias("stage_no"), F.col("s.stage").alias("stage")))

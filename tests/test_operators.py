@@ -67,10 +67,18 @@ def test_parcel_tiers(spark):
 
 
 def test_postcode_area_first_row_wins(spark):
-    ranges = spark.createDataFrame([(1, "A", 2000, 2100), (2, "B", 2050, 2200)], "area_row int, area string, lo int, hi int")
-    pcs = spark.createDataFrame([(2050,), (2101,), (2201,)], "postcode int")
-    got = {r.postcode: r.area for r in pricing.postcode_areas(pcs, ranges).collect()}
-    assert got == {2050: "A", 2101: "B"}
+    rows = [(1, "A", 2000, 2100), (2, "B", 2050, 2200), (3, "C", 2302, 2300), (4, "D", None, 2400)]
+    ranges = spark.createDataFrame(rows, "area_row int, area string, lo int, hi int")
+    got = {r.postcode: r.area for r in pricing.postcode_areas(ranges).collect()}
+    assert got == {p: "A" if p <= 2100 else "B" for p in range(2000, 2201)}
+
+
+def test_stage_log_adds_approval_only_where_approved(spark):
+    current = spark.createDataFrame([("a", "PARCEL", 1, "APPROVED"), ("b", "PARCEL", 2, "REJECTED")],
+                                    "invoice_path string, invoice_type string, invoice_id long, status string")
+    got = {(r.invoice_path, r.stage_no): r.stage for r in workflow.stage_log(current).collect()}
+    stages = ["EXTRACTED", "SUPPLIERMATCH", "RATECARDMATCH", "ORDERMATCH", "READY"]
+    assert got == {(p, i + 1): s for p in "ab" for i, s in enumerate(stages)} | {("a", 6): "APPROVEDFORPAYMENT"}
 
 
 def test_store_card_hits(spark):
