@@ -38,3 +38,8 @@ def test_scans_prune_columns_and_push_filters(spark, sf0001):
     assert "PushedFilters: [IsNotNull(sheet), IsNotNull(row_no), EqualTo(sheet,Sale Orders)" in text
     text = plan_text(jobs.transfer_order_lookup(spark, sf0001))
     assert "shipment_date" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_stage_log_reads_no_rate_cards_or_orders(spark, sf0001):
+    files = " ".join(jobs.invoice_stage_log(spark, sf0001).inputFiles())
+    assert "landing_files" in files and "rate_card_sheets" not in files and "transfer_orders" not in files
