@@ -9,6 +9,7 @@ the document are left out, and the words around the others are compared.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,11 +42,15 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFram
     windows = _windows(items, width)
     texts = docs.select("doc_id", words("text").alias("words"))
     tokens = stored(_rarest(texts, windows), "benchmark-windows")
-    prefix = _test(tokens.select("token"))
-    # The words from width - 1 before to width - 1 after an occurrence hold every window around it.
-    around = F.expr(f"""array_compact(transform(words, (w, i) -> if({prefix}, named_struct(
-        'word', w, 'at', i, 'from', greatest(i - {width - 1}, 0), 'near',
-        slice(words, greatest(i - {width - 1}, 0) + 1, i - greatest(i - {width - 1}, 0) + {width})), null)))""")
+    wanted = _test(tokens.select("token"))
+
+    def near(word: Column, at: Column) -> Column:
+        # The words from width - 1 before to width - 1 after an occurrence hold every window around it.
+        first = F.greatest(at - (width - 1), F.lit(0))
+        return F.when(wanted(word), F.struct(word.alias("word"), at.alias("at"), first.alias("from"),
+                                             F.slice("words", first + 1, at - first + width).alias("near")))
+
+    around = F.array_compact(F.transform("words", near))
     # A number for each row keeps repeated rows apart.
     found = (texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").alias("n_words"),
                           around.alias("around"))
@@ -82,12 +87,12 @@ def _windows(items: DataFrame, width: int) -> DataFrame:
             .groupBy("window").agg(F.collect_set("item_id").alias("items")))
 
 
-def _test(column: DataFrame) -> str:
-    """SQL that tells whether ``w`` is among the words of a one-column table; true if they are too many to test."""
+def _test(column: DataFrame) -> Callable[[Column], Column]:
+    """Tells whether a word is among those of a one-column table; always true if they are too many to test."""
     found = [r[0] for r in column.distinct().limit(MOST_WORDS + 1).collect()]
     if len(found) > MOST_WORDS:
-        return "true"
-    return f"w IN ({', '.join(repr(w) for w in found)})" if found else "false"
+        return lambda word: F.lit(True)
+    return lambda word: word.isin(found)
 
 
 def _rarest(texts: DataFrame, windows: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def _rarest(texts: DataFrame, windows: DataFrame) -> DataFrame:
     windows = stored(windows, "benchmark-windows")
     listed = windows.select("window", "items", F.posexplode("window").alias("place", "token"))
     known = _test(listed.select("token"))
-    counts = (texts.select(F.explode(F.expr(f"filter(words, w -> {known})")).alias("word"))
+    counts = (texts.select(F.explode(F.filter("words", known)).alias("word"))
               .groupBy("word").agg(F.count("*").alias("n")))
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "place", "token"))
     return (listed.join(counts, F.col("token") == F.col("word"), "left").groupBy("window")
