@@ -24,8 +24,10 @@ BITS = 16
 PATTERNS = [((1, 2, 3, 4), 1.0), ((2, 3, 4, 5), 0.6), ((1, 3, 4, 5), 0.6), ((1, 2, 4, 5), 0.6), ((1, 2, 3, 5), 0.6)]
 FACTORS = np.array([2246822519, 3266489917, 374761393, 2654435769], np.uint32)
 ENDS = np.array([ord(c) for c in ".!?\n"], np.uint32)
-#: A longer sentence is cut, so that a single insult isn't lost in it.
+#: A longer sentence is scored in windows of this length, so that a single insult isn't lost in it.
 LONGEST = 60
+#: Characters from one window to the next; what is no longer than the rest of a window lies whole in one.
+STRIDE = 15
 #: Values of the hash by which documents are sampled.
 PLACES = 1 << 40
 
@@ -61,26 +63,29 @@ def sequences(codes: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def cuts(codes: np.ndarray) -> np.ndarray:
-    """Where the sentences begin, and the end of the text."""
+def windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First character of each window and the one after it: whole sentences, and overlapping parts of long ones."""
     starts = np.append(0, np.flatnonzero(np.isin(codes[:-1], ENDS)) + 1)
-    lengths = np.diff(np.append(starts, len(codes)))
-    parts = -(-lengths // LONGEST)
+    stops = np.append(starts[1:], len(codes))
+    parts = 1 + -(-np.maximum(stops - starts - LONGEST, 0) // STRIDE)
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    return np.append(np.repeat(starts, parts) + nth * LONGEST, len(codes))
+    starts, stops = np.repeat(starts, parts), np.repeat(stops, parts)
+    ends = np.minimum(starts + nth * STRIDE + LONGEST, stops)
+    return np.maximum(ends - LONGEST, starts), ends
 
 
-def sentence_scores(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def window_scores(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     each = np.zeros(len(codes), np.float32)
     for found, (_, weight) in zip(sequences(codes), PATTERNS):
         each += np.float32(weight) * weights[found]
-    ends = cuts(codes)
-    return np.add.reduceat(each, ends[:-1], dtype=np.float64) / np.sqrt(np.diff(ends))
+    sums = np.append(0, np.cumsum(each, dtype=np.float64))
+    first, end = windows(codes)
+    return (sums[end] - sums[first]) / np.sqrt(end - first)
 
 
 def top_score(text: str | None, weights: np.ndarray) -> float:
     codes = characters(text or "")
-    return sentence_scores(codes, weights).max() if len(codes) else -math.inf
+    return window_scores(codes, weights).max() if len(codes) else -math.inf
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 1000, landmarks: int = 320, seed: int = 7) -> Model:
@@ -103,14 +108,15 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 1000, landmarks: int
     apart = _contrast(toxic, clean)
     positive = []
     for codes in toxic:
-        ends, best = cuts(codes), int(sentence_scores(codes, apart).argmax())
-        positive.append(codes[ends[best]:ends[best + 1]])
+        best = int(window_scores(codes, apart).argmax())
+        first, end = windows(codes)
+        positive.append(codes[first[best]:end[best]])
     negative = []
     for codes in clean:
-        ends = cuts(codes)
-        negative += [codes[ends[i]:ends[i + 1]] for i in rng.permutation(len(ends) - 1)[:6]]
+        first, end = windows(codes)
+        negative += [codes[first[i]:end[i]] for i in rng.permutation(len(first))[:6]]
     weights = _machine(positive, negative, landmarks, rng).astype(np.float32)
-    tops = np.array([sentence_scores(codes, weights).max() for codes in (*clean, *toxic)])
+    tops = np.array([window_scores(codes, weights).max() for codes in (*clean, *toxic)])
     return Model(weights, *_probability(tops, np.repeat([0.0, 1.0], [len(clean), len(toxic)])))
 
 
