@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightcheck.llm import (chat, decontaminate, language, packing, passages, pivots, simhash, token_codes, toxicity,
-                              warc)
+from freightcheck.llm import (chat, decontaminate, language, markov, packing, passages, pivots, runs, search, simhash,
+                              token_codes, toxicity, warc)
 
 SEQUENCE = 4096
 TOXIC = 0.7
@@ -102,3 +102,26 @@ def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Links of every embedding to close ones of its label, and the one kept of each group."""
     found = pivots.near_duplicates(table(spark, base, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def best_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their words."""
+    return search.search(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Probability of every document under a language model learnt from six sevenths of them."""
+    held_out = F.coalesce(F.expr("crc32(string(doc_id)) % 7 = 2"), F.lit(False))
+    docs = table(spark, base, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return markov.score(docs.withColumn("learn", ~F.col("held_out")), "learn").drop("learn")
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Number of repetitions in every text, the longest one, and checksums of all of them and of the text without them."""
+    found = runs.collapse(docs.select("doc_id", "text"))
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length, -r.start AS start, -r.period AS period)))")
+    listed = F.expr("array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n'), '')")
+    return found.withColumn("r", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("r.start")).alias("start"), "r.length",
+        (-F.col("r.period")).alias("period"), F.expr("1000 * r.length div -r.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
