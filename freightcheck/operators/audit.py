@@ -105,6 +105,24 @@ def audit_consignments(lines: DataFrame, headers: DataFrame, card: DataFrame, or
             .withColumn("description", F.lit("")).withColumn("issue", issue).select(*CONSIGNMENT_COLUMNS))
 
 
+def rated_linehaul(lines: DataFrame, headers: DataFrame, card: DataFrame) -> DataFrame:
+    """Cleaned linehaul lines with their invoice, chargeable kilograms and the break of the rate card that fits.
+
+    Lines whose figures are unreadable, and demurrage, have no kilograms and no break.
+    """
+    heads = headers.filter(F.col("invoice_id").isNotNull()).select("path", "invoice_id", "invoice_date")
+    base = lines.join(heads, "path").withColumn(
+        "_readable", F.col("amount_ok") & (F.col("is_demurrage") | F.col("measures_ok")))
+    to_price = F.col("_readable") & ~F.col("is_demurrage")
+    by_postcode = linehaul_card_by_postcode(card)
+    kg = chargeable_kg(F.col("weight"), F.col("cube"))
+    return (base.join(by_postcode, base.dest_postal_code == by_postcode.postcode, "left")
+            .withColumn("_kg", F.when(to_price, kg))
+            .withColumn("_break", F.when(to_price & F.col("breaks").isNotNull(),
+                                         pick_break(F.col("breaks"), F.col("_kg"))))
+            .withColumn("rate_matched", F.col("_break").isNotNull()))
+
+
 def audit_linehaul(lines: DataFrame, headers: DataFrame, card: DataFrame, orders: DataFrame,
                    schedule: dict[int, str] = FUEL_SCHEDULE) -> DataFrame:
     """Price linehaul lines by weight break and postcode rate plus fuel.
@@ -112,17 +130,8 @@ def audit_linehaul(lines: DataFrame, headers: DataFrame, card: DataFrame, orders
     ``lines`` are cleaned lines with their raw text. Demurrage is accepted
     at its billed amount. Unreadable lines are neither priced nor matched.
     """
-    heads = headers.filter(F.col("invoice_id").isNotNull()).select("path", "invoice_id", "invoice_date")
-    base = lines.join(heads, "path")
-    readable = F.col("amount_ok") & (F.col("is_demurrage") | F.col("measures_ok"))
-    to_price = readable & ~F.col("is_demurrage")
-    by_postcode = linehaul_card_by_postcode(card)
-    kg = chargeable_kg(F.col("weight"), F.col("cube"))
-    priced = (base.join(by_postcode, base.dest_postal_code == by_postcode.postcode, "left")
-              .withColumn("_kg", F.when(to_price, kg))
-              .withColumn("_break", F.when(to_price & F.col("breaks").isNotNull(),
-                                           pick_break(F.col("breaks"), F.col("_kg"))))
-              .withColumn("rate_matched", F.col("_break").isNotNull()))
+    priced = rated_linehaul(lines, headers, card)
+    readable = F.col("_readable")
     pct = fuel_percent(F.month("invoice_date"), schedule)
     fuelled = F.round(F.col("_break.rate") * F.col("_kg") * (F.lit(1) + pct / F.lit(100)), 2).cast(MONEY)
     priced = priced.withColumn(
@@ -154,8 +163,9 @@ def audit_parcels(lines: DataFrame, ranges: DataFrame, zones: DataFrame, rates:
 
     Both postcodes map to areas (lowest area row wins); the area pair gives
     the zone, and the zone with the origin area gives the tax-inclusive and
-    tax-exclusive rate rows. A NULL origin postcode or a postcode in no area
-    stops the line there.
+    tax-exclusive rate rows. A line is rated only if it has both; with one of
+    them, the other amount stays 0. A NULL origin postcode or a postcode in no
+    area stops the line there.
     """
     areas = postcode_areas(ranges)
     from_area = areas.select(F.col("postcode").alias("_fpc"), F.col("area").alias("from_area"))
@@ -183,7 +193,8 @@ def audit_parcels(lines: DataFrame, ranges: DataFrame, zones: DataFrame, rates:
             .join(excl, (F.col("state_type") == F.col("_es")) & (F.col("lodgement") == F.col("_el"))
                   & (F.col("from_area") == F.col("_eo")), "left")
             .join(arts, F.when(both_areas, F.col("article_id")) == F.col("_awb"), "left"))
-    priced_ok = both_areas & F.col("_zo").isNotNull() & (F.col("_incl").isNotNull() | F.col("_excl").isNotNull())
+    zoned = both_areas & F.col("_zo").isNotNull()
+    rated = zoned & F.col("_incl").isNotNull() & F.col("_excl").isNotNull()
     zero = F.lit(0).cast(MONEY)
     article = both_areas & F.col("_awb").isNotNull()
     description = (F.when(~has_from, F.lit("FROM_POSTAL_CODE  is null"))
@@ -193,18 +204,18 @@ def audit_parcels(lines: DataFrame, ranges: DataFrame, zones: DataFrame, rates:
         F.when(~has_from, F.lit("FROM_POSTCODE_MISSING")),
         F.when(F.col("from_area").isNull() | F.col("to_area").isNull(), F.lit("POSTCODE_NO_AREA")),
         F.when(F.col("_zo").isNull(), F.lit("ZONE_NOT_FOUND")),
-        F.when(F.col("_incl").isNull() & F.col("_excl").isNull(), F.lit("RATE_NOT_FOUND")),
+        F.when(~rated, F.lit("RATE_NOT_FOUND")),
         F.when(~article, F.lit("ARTICLE_NOT_FOUND")))
     return step.select(
         F.lit(PARCEL).alias("invoice_type"), "invoice_id", "path", "row_no", "customer", "region",
         "from_state", "to_state", "from_postal_code", "to_postal_code", "amt_incl_tax", "amt_excl_tax",
         "consignment_id", "article_id", "billing_date", "billed_weight",
-        F.when(priced_ok & F.col("_incl").isNotNull(), parcel_price(F.col("billed_weight"), F.col("_incl")))
+        F.when(zoned & F.col("_incl").isNotNull(), parcel_price(F.col("billed_weight"), F.col("_incl")))
         .otherwise(zero).alias("calculated_amt_incl_tax"),
-        F.when(priced_ok & F.col("_excl").isNotNull(), parcel_price(F.col("billed_weight"), F.col("_excl")))
+        F.when(zoned & F.col("_excl").isNotNull(), parcel_price(F.col("billed_weight"), F.col("_excl")))
         .otherwise(zero).alias("calculated_amt_excl_tax"),
         description.alias("description"),
         article.alias("article_id_matched"),
         (article & F.coalesce(F.col("_art_pc") == F.col("to_postal_code"), F.lit(False))).alias("route_matched"),
-        (~has_from | priced_ok).alias("rate_matched"),
+        (~has_from | rated).alias("rate_matched"),
         issue.alias("issue"))

@@ -66,13 +66,14 @@ def _children(blocks: DataFrame, parent_types: list[str]) -> DataFrame:
 
 
 def _joined_text(links: DataFrame, pieces: DataFrame, sep: str) -> DataFrame:
-    """Per parent: the child pieces joined in child order."""
+    """Per parent: the child pieces joined in child order, as ``text``, and without tick boxes, as ``words``."""
     return (links.join(pieces, (links.path == pieces.path) & (links.page == pieces.page)
                        & (links.child_id == pieces.id))
-            .select(links.path, links.page, "parent_id", "child_pos", "piece")
+            .select(links.path, links.page, "parent_id", "child_pos", "piece", "type")
             .groupBy(*PAGE, "parent_id")
-            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("child_pos", "piece"))),
-                                          lambda x: x["piece"]), sep).alias("text")))
+            .agg(F.array_sort(F.collect_list(F.struct("child_pos", "piece", "type"))).alias("p"))
+            .select(*PAGE, "parent_id", F.array_join("p.piece", sep).alias("text"),
+                    F.array_join(F.filter("p", lambda x: x["type"] == "WORD")["piece"], sep).alias("words")))
 
 
 def _numbered(blocks: DataFrame, cond: Column, out: str) -> DataFrame:
@@ -92,12 +93,12 @@ def table_cells(pages: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """
     blocks = blocks if blocks is not None else blocks_table(pages)
     pieces = (blocks.filter(F.col("type").isin("WORD", "SELECTION_ELEMENT"))
-              .select(*PAGE, "id", F.when(F.col("type") == "WORD", F.col("text"))
+              .select(*PAGE, "id", "type", F.when(F.col("type") == "WORD", F.col("text"))
                       .otherwise(F.col("selection")).alias("piece")))
     cell_text = _joined_text(_children(blocks, ["CELL"]), pieces, " ")
     cells = (blocks.filter(F.col("type") == "CELL")
              .select(*PAGE, F.col("id").alias("cell_id"), "row_index", "column_index")
-             .join(cell_text.withColumnRenamed("parent_id", "cell_id"), [*PAGE, "cell_id"], "left")
+             .join(cell_text.drop("words").withColumnRenamed("parent_id", "cell_id"), [*PAGE, "cell_id"], "left")
              .withColumn("text", F.coalesce("text", F.lit(""))))
     tables = _numbered(blocks, F.col("type") == "TABLE", "table_no").select(
         *PAGE, F.col("id").alias("parent_id"), "table_no")
@@ -126,18 +127,15 @@ def key_values(pages: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     is none or it has no children.
     """
     blocks = blocks if blocks is not None else blocks_table(pages)
-    words = (blocks.filter(F.col("type") == "WORD")
-             .select(*PAGE, "id", F.concat(F.col("text"), F.lit(" ")).alias("piece")))
-    ticks = (blocks.filter((F.col("type") == "SELECTION_ELEMENT") & (F.col("selection") == "SELECTED"))
-             .select(*PAGE, "id", F.lit("X ").alias("piece")))
-    links = _children(blocks, ["KEY_VALUE_SET"])
-    set_text = _joined_text(links, words, "")
-    value_text = _joined_text(links, words.unionByName(ticks), "")
+    is_word = F.col("type") == "WORD"
+    pieces = (blocks.filter(is_word | ((F.col("type") == "SELECTION_ELEMENT") & (F.col("selection") == "SELECTED")))
+              .select(*PAGE, "id", "type", F.when(is_word, F.concat("text", F.lit(" "))).otherwise("X ").alias("piece")))
+    texts = _joined_text(_children(blocks, ["KEY_VALUE_SET"]), pieces, "")
     keys = _numbered(blocks, (F.col("type") == "KEY_VALUE_SET") & F.col("is_key"), "key_no") \
         .select(*PAGE, "key_no", F.col("id").alias("parent_id"), "value_id")
-    return (keys.join(set_text, [*PAGE, "parent_id"], "left")
-            .select(*PAGE, "key_no", "value_id", F.coalesce("text", F.lit("")).alias("key"))
-            .join(value_text.select(*PAGE, F.col("parent_id").alias("value_id"), F.col("text").alias("value")),
+    return (keys.join(texts, [*PAGE, "parent_id"], "left")
+            .select(*PAGE, "key_no", "value_id", F.coalesce("words", F.lit("")).alias("key"))
+            .join(texts.select(*PAGE, F.col("parent_id").alias("value_id"), F.col("text").alias("value")),
                   [*PAGE, "value_id"], "left")
             .select(*PAGE, "key_no", "key", F.coalesce("value", F.lit("")).alias("value")))
 

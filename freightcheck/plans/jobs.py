@@ -8,12 +8,16 @@ dashboard operator to it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightcheck.operators import ocr
-from freightcheck.plans import dashboards, insights, reports, workflow
+from freightcheck.operators import audit, ocr
+from freightcheck.plans import (accruals, card_checks, claims, dashboards, insights, line_store, order_repair, payments,
+                                reports, workflow)
 from freightcheck.plans.context import AuditPlan, CARRIERS, DEFAULT_VENDOR, STATE_LIST, STATUSES
+from freightcheck.session import shared_root
 
 # Carrier order of the status count report.
 STATUS_COUNT_CARRIERS = ("COLDCHAIN", "LINEHAUL", "PARCEL")
@@ -39,6 +43,11 @@ def _plan(spark: SparkSession, base: str) -> AuditPlan:
     return plan
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A path for the tables that a job stores for its own run."""
+    return f"{shared_root(spark)}/freightcheck-{name}-{uuid.uuid4().hex}"
+
+
 # ----- extraction ------------------------------------------------------------
 def cold_chain_invoice_header(spark: SparkSession, base: str) -> DataFrame:
     """Invoice number and stated (sales-only) total of each cold-chain workbook."""
@@ -194,6 +203,26 @@ def status_update_stream(spark: SparkSession, base: str) -> DataFrame:
     return streamed_statuses(spark, base)
 
 
+def invoice_status_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every status that an invoice had, from when to when, and who changed it."""
+    p = _plan(spark, base)
+    return workflow.status_history(p.register, p.status_updates)
+
+
+def audited_line_store(spark: SparkSession, base: str) -> DataFrame:
+    """All audited lines of registered invoices, as read back from a new line store."""
+    target = _new_folder(spark, "lines")
+    line_store.store_lines(_plan(spark, base), target, 0)
+    return line_store.stored_lines(spark, target)
+
+
+def payment_run(spark: SparkSession, base: str) -> DataFrame:
+    """What a first payment run over all approved invoices releases, and what it holds and why."""
+    target = _new_folder(spark, "payments")
+    payments.release_payments(payments.decisions_of(_plan(spark, base)), target, 0)
+    return payments.run_decisions(spark, target, 0)
+
+
 # ----- invoice reports -------------------------------------------------------
 def sales_line_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.sales_line_report(_plan(spark, base).sales)
@@ -351,3 +380,35 @@ def monthly_carrier_spend(spark: SparkSession, base: str) -> DataFrame:
 
 def line_gap_percentiles(spark: SparkSession, base: str) -> DataFrame:
     return insights.line_gap_percentiles(_lines(_plan(spark, base), with_sales=True))
+
+
+def carrier_claims(spark: SparkSession, base: str) -> DataFrame:
+    """Lines to reclaim money for from the carriers, with the amount and the reason."""
+    return claims.claims_of(_plan(spark, base))
+
+
+def order_match_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Why each unmatched line found no transfer order, and the order it most likely means."""
+    p = _plan(spark, base)
+    keyed = insights.order_keyed_lines(p.sales, p.consignments, p.linehaul)
+    return order_repair.order_match_repair(keyed, p.table("transfer_orders"), p.order_lookup)
+
+
+def fuel_surcharge_check(spark: SparkSession, base: str) -> DataFrame:
+    """Fuel surcharge that linehaul invoices carry in each month, next to the agreed one."""
+    p = _plan(spark, base)
+    return card_checks.fuel_surcharge_check(audit.rated_linehaul(p.linehaul_typed, p.linehaul_headers, p.linehaul_card))
+
+
+def zone_card_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Stores, postcodes and area pairs on invoices that the rate cards lack."""
+    p = _plan(spark, base)
+    return card_checks.zone_card_coverage(p.consignment_lines, p.linehaul_typed, p.parcel_lines, p.store_card,
+                                          p.linehaul_card, p.area_ranges, p.zone_matrix, p.parcel_rates)
+
+
+def freight_accrual(spark: SparkSession, base: str) -> DataFrame:
+    """Freight still to be billed for shipped orders, by lane and month."""
+    p = _plan(spark, base)
+    keyed = insights.order_keyed_lines(p.sales, p.consignments, p.linehaul)
+    return accruals.freight_accrual(p.table("transfer_orders"), p.order_lookup, keyed)

@@ -1,152 +1,6 @@
 -- Carton price per zone and lane as a ratio of sums.
-WITH sales AS (
-WITH lines AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows WHERE sheet = 'Sale Orders'),
-last AS (SELECT path, max(row_no) AS last_row FROM r GROUP BY path)
-SELECT r.path, r.row_no,
-       coalesce(try_strptime(cells[1], '%Y-%m-%d'), try_strptime(cells[1], '%d/%m/%Y'))::DATE AS date_added,
-       cells[2] AS sale_id, cells[3] AS reference, cells[4] AS delivery_name, cells[5] AS charge_description,
-       try_cast(trim(cells[6]) AS DECIMAL(18,4)) AS charge
-FROM r JOIN last USING (path)
-WHERE r.row_no >= 2 AND r.row_no < last.last_row
-),
-heads AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows),
-cover AS (
-  SELECT path, arg_min(cells[2], row_no) FILTER (WHERE cells[2] LIKE '%Invoice%') AS inv
-  FROM r WHERE sheet = 'Cover' GROUP BY path),
-sale AS (SELECT path, arg_max(cells[6], row_no) AS tot FROM r WHERE sheet = 'Sale Orders' GROUP BY path)
-SELECT cover.path,
-       try_cast(nullif(regexp_extract(inv, '\d+', 0), '') AS BIGINT) AS invoice_id,
-       try_cast(trim(sale.tot) AS DECIMAL(18,4)) AS total
-FROM cover LEFT JOIN sale USING (path)
-),
-tor AS (
-WITH once AS (SELECT tor_no, min(from_code) AS from_code, min(to_code) AS to_code
-              FROM transfer_orders GROUP BY tor_no HAVING count(*) = 1),
-d AS (SELECT dc_no, min(state) AS source FROM depots GROUP BY dc_no),
-s AS (SELECT store_no, min(upper(state)) AS dest_state, min(upper(store_name)) AS store_name
-      FROM stores GROUP BY store_no)
-SELECT tor_no, from_code, to_code, d.source, s.dest_state, s.store_name,
-       (d.dc_no IS NOT NULL AND s.store_no IS NOT NULL) AS known
-FROM once LEFT JOIN d ON once.from_code = d.dc_no LEFT JOIN s ON once.to_code = s.store_no
-),
-p AS (
-  SELECT l.*, h.invoice_id,
-         list_transform(regexp_extract_all(coalesce(charge_description, ''), '\d+(\.\d+)?'),
-                        lambda s: try_cast(s AS DECIMAL(20,6))) AS nums
-  FROM lines l JOIN heads h USING (path) WHERE h.invoice_id IS NOT NULL),
-q AS (
-  SELECT *, len(nums) % 3 <> 1 AS priced,
-         coalesce(list_sum(list_transform(range(0, len(nums)),
-             lambda i: CASE WHEN i % 3 = 0 AND i + 1 < len(nums) THEN nums[i + 1] * nums[i + 2] ELSE 0 END)), 0)
-           AS total
-  FROM p)
-SELECT 'COLDCHAIN' AS invoice_type, q.invoice_id, q.path, q.row_no, q.date_added, q.sale_id, q.reference,
-       q.delivery_name, q.charge_description, q.charge,
-       CASE WHEN priced THEN total::DECIMAL(18,4) ELSE 0 END AS calculated,
-       priced AS rate_matched,
-       coalesce(tor.known, false) AS tor_matched,
-       coalesce(tor.known, false) AND coalesce(contains(upper(q.delivery_name), tor.store_name), false) AS route_matched,
-       CASE WHEN coalesce(tor.known, false) THEN tor.source ELSE '' END AS source,
-       CASE WHEN coalesce(tor.known, false) THEN tor.dest_state ELSE '' END AS destination,
-       '' AS description
-FROM q LEFT JOIN tor ON q.reference = tor.tor_no
-),
-cons AS (
-WITH lines AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows
-           WHERE sheet = 'Consignments and Manifests' AND row_no <> 0),
-k AS (
-  SELECT path, row_no, cells, upper(cells[1]) AS c0 FROM r
-  WHERE NOT list_bool_and(list_transform(cells, lambda x: x IS NULL OR trim(x) = ''))),
-f AS (
-  SELECT *, (contains('RATES', c0) OR contains('MISC', c0)) AS is_charge FROM k
-  WHERE c0 IS NOT NULL AND c0 <> 'REFERENCE'
-    AND NOT (contains(c0, 'MANIFEST ') OR contains(c0, 'AUTO') OR contains(c0, 'TOTAL')
-             OR contains(c0, 'FUEL') OR contains(c0, 'BASE'))),
-o AS (
-  SELECT *, max(CASE WHEN NOT is_charge THEN row_no END)
-            OVER (PARTITION BY path ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS owner
-  FROM f),
-c AS (
-  SELECT path, owner,
-         arg_max(coalesce(cells[3], ''), row_no) AS charge_description,
-         arg_max(coalesce(try_cast(trim(cells[len(cells) - 1]) AS DECIMAL(18,4)), 0), row_no) AS base_charges,
-         arg_max(coalesce(try_cast(trim(cells[len(cells)]) AS DECIMAL(18,4)), 0), row_no) AS fuel_charges
-  FROM o WHERE is_charge AND owner IS NOT NULL GROUP BY path, owner)
-SELECT o.path, o.row_no, c0 AS reference, cells[2] AS customer_name, cells[3] AS suburb,
-       try_strptime(cells[4], '%Y-%m-%d')::DATE AS delivery_date,
-       try_cast(trim(cells[5]) AS DECIMAL(14,4)) AS carton_count,
-       try_cast(trim(cells[6]) AS DECIMAL(14,4)) AS pallet_count,
-       coalesce(c.charge_description, '') AS charge_description,
-       coalesce(c.base_charges, 0) AS base_charges,
-       coalesce(c.fuel_charges, 0) AS fuel_charges
-FROM o LEFT JOIN c ON o.path = c.path AND o.row_no = c.owner
-WHERE NOT is_charge
-),
-heads AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows),
-cover AS (
-  SELECT path, arg_min(cells[2], row_no) FILTER (WHERE cells[2] LIKE '%Invoice%') AS inv
-  FROM r WHERE sheet = 'Cover' GROUP BY path),
-sale AS (SELECT path, arg_max(cells[6], row_no) AS tot FROM r WHERE sheet = 'Sale Orders' GROUP BY path)
-SELECT cover.path,
-       try_cast(nullif(regexp_extract(inv, '\d+', 0), '') AS BIGINT) AS invoice_id,
-       try_cast(trim(sale.tot) AS DECIMAL(18,4)) AS total
-FROM cover LEFT JOIN sale USING (path)
-),
-tor AS (
-WITH once AS (SELECT tor_no, min(from_code) AS from_code, min(to_code) AS to_code
-              FROM transfer_orders GROUP BY tor_no HAVING count(*) = 1),
-d AS (SELECT dc_no, min(state) AS source FROM depots GROUP BY dc_no),
-s AS (SELECT store_no, min(upper(state)) AS dest_state, min(upper(store_name)) AS store_name
-      FROM stores GROUP BY store_no)
-SELECT tor_no, from_code, to_code, d.source, s.dest_state, s.store_name,
-       (d.dc_no IS NOT NULL AND s.store_no IS NOT NULL) AS known
-FROM once LEFT JOIN d ON once.from_code = d.dc_no LEFT JOIN s ON once.to_code = s.store_no
-),
-card AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM rate_card_sheets
-           WHERE path = 'ratecards/coldchain_store_rates.xlsx' AND sheet = 'Rates'),
-h AS (SELECT path, list_position(cells, 'STORE NAME') AS at FROM r WHERE row_no = 0)
-SELECT row_no AS card_row, cells[1] AS state, upper(cells[3]) AS zone, upper(cells[h.at]) AS store_name,
-       try_cast(trim(cells[8]) AS DECIMAL(10,5)) AS pallet_rate
-FROM r JOIN h USING (path) WHERE row_no > 0
-),
-l AS (SELECT lines.*, h.invoice_id, coalesce(upper(suburb), '') AS s
-      FROM lines JOIN heads h USING (path) WHERE h.invoice_id IS NOT NULL),
-hits AS (SELECT s, count(card.card_row) AS n, arg_min(card.zone, card.card_row) AS zone,
-                arg_min(card.pallet_rate, card.card_row) AS pallet_rate
-         FROM (SELECT DISTINCT s FROM l) d LEFT JOIN card ON contains(card.store_name, d.s)
-         GROUP BY s),
-x AS (SELECT l.*, hits.n, hits.zone AS hit_zone, hits.pallet_rate FROM l JOIN hits USING (s)),
-y AS (SELECT x.*,
-        CASE WHEN n = 1 THEN hit_zone ELSE '' END AS zone,
-        CASE WHEN n = 1 THEN (pallet_count * pallet_rate)::DECIMAL(18,4) ELSE 0 END AS pallet_calculated,
-        CASE WHEN n <> 1 THEN 0
-             WHEN hit_zone NOT IN ('ZONE 1', 'ZONE 2', 'ZONE 3') OR hit_zone IS NULL THEN 0
-             WHEN carton_count IS NULL THEN NULL
-             ELSE (WITH t(lo, cap) AS (SELECT CASE hit_zone WHEN 'ZONE 1' THEN 45 WHEN 'ZONE 2' THEN 55 ELSE 65 END,
-                                              CASE hit_zone WHEN 'ZONE 1' THEN 90 WHEN 'ZONE 2' THEN 100 ELSE 110 END)
-                   SELECT CASE WHEN carton_count <= 6 THEN lo
-                               WHEN carton_count <= 21 THEN lo + 3 * (carton_count - 6)
-                               WHEN carton_count <= 30 THEN cap
-                               ELSE cap + 3 * (carton_count - 30) END FROM t)
-        END::DECIMAL(18,4) AS carton_calculated
-      FROM x)
-SELECT 'COLDCHAIN' AS invoice_type, y.invoice_id, y.path, y.row_no, y.reference, y.customer_name, y.suburb,
-       y.delivery_date, y.carton_count, y.pallet_count, y.charge_description, y.base_charges, y.fuel_charges,
-       y.pallet_calculated, y.carton_calculated, y.zone, n >= 1 AS rate_matched,
-       coalesce(tor.known, false) AS tor_matched,
-       coalesce(tor.known, false) AND coalesce(contains(y.s, tor.store_name), false) AS route_matched,
-       CASE WHEN coalesce(tor.known, false) THEN tor.source ELSE '' END AS source,
-       CASE WHEN coalesce(tor.known, false) THEN tor.dest_state ELSE '' END AS destination,
-       '' AS description
-FROM y LEFT JOIN tor ON y.reference = tor.tor_no
-)
 SELECT source AS origin_state, destination AS dest_state, CASE WHEN zone = '' THEN '0' ELSE zone END AS zone_label,
        round(sum(carton_calculated) / nullif(sum(carton_count), 0), 2)::DECIMAL(18,4) AS avg_carton_price
-FROM cons WHERE carton_calculated > 0 AND source IN ('NSW','VIC','QLD','WA','SA','TAS','NT','ACT')
+FROM consignment_invoice_audit cons WHERE carton_calculated > 0 AND source IN ('NSW','VIC','QLD','WA','SA','TAS','NT','ACT')
   AND destination IN ('NSW','VIC','QLD','WA','SA','TAS','NT','ACT')
 GROUP BY ALL

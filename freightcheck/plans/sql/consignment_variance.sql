@@ -1,695 +1,5 @@
 -- Per cold-chain invoice: consignment summary.
-WITH sales AS (
-WITH lines AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows WHERE sheet = 'Sale Orders'),
-last AS (SELECT path, max(row_no) AS last_row FROM r GROUP BY path)
-SELECT r.path, r.row_no,
-       coalesce(try_strptime(cells[1], '%Y-%m-%d'), try_strptime(cells[1], '%d/%m/%Y'))::DATE AS date_added,
-       cells[2] AS sale_id, cells[3] AS reference, cells[4] AS delivery_name, cells[5] AS charge_description,
-       try_cast(trim(cells[6]) AS DECIMAL(18,4)) AS charge
-FROM r JOIN last USING (path)
-WHERE r.row_no >= 2 AND r.row_no < last.last_row
-),
-heads AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows),
-cover AS (
-  SELECT path, arg_min(cells[2], row_no) FILTER (WHERE cells[2] LIKE '%Invoice%') AS inv
-  FROM r WHERE sheet = 'Cover' GROUP BY path),
-sale AS (SELECT path, arg_max(cells[6], row_no) AS tot FROM r WHERE sheet = 'Sale Orders' GROUP BY path)
-SELECT cover.path,
-       try_cast(nullif(regexp_extract(inv, '\d+', 0), '') AS BIGINT) AS invoice_id,
-       try_cast(trim(sale.tot) AS DECIMAL(18,4)) AS total
-FROM cover LEFT JOIN sale USING (path)
-),
-tor AS (
-WITH once AS (SELECT tor_no, min(from_code) AS from_code, min(to_code) AS to_code
-              FROM transfer_orders GROUP BY tor_no HAVING count(*) = 1),
-d AS (SELECT dc_no, min(state) AS source FROM depots GROUP BY dc_no),
-s AS (SELECT store_no, min(upper(state)) AS dest_state, min(upper(store_name)) AS store_name
-      FROM stores GROUP BY store_no)
-SELECT tor_no, from_code, to_code, d.source, s.dest_state, s.store_name,
-       (d.dc_no IS NOT NULL AND s.store_no IS NOT NULL) AS known
-FROM once LEFT JOIN d ON once.from_code = d.dc_no LEFT JOIN s ON once.to_code = s.store_no
-),
-p AS (
-  SELECT l.*, h.invoice_id,
-         list_transform(regexp_extract_all(coalesce(charge_description, ''), '\d+(\.\d+)?'),
-                        lambda s: try_cast(s AS DECIMAL(20,6))) AS nums
-  FROM lines l JOIN heads h USING (path) WHERE h.invoice_id IS NOT NULL),
-q AS (
-  SELECT *, len(nums) % 3 <> 1 AS priced,
-         coalesce(list_sum(list_transform(range(0, len(nums)),
-             lambda i: CASE WHEN i % 3 = 0 AND i + 1 < len(nums) THEN nums[i + 1] * nums[i + 2] ELSE 0 END)), 0)
-           AS total
-  FROM p)
-SELECT 'COLDCHAIN' AS invoice_type, q.invoice_id, q.path, q.row_no, q.date_added, q.sale_id, q.reference,
-       q.delivery_name, q.charge_description, q.charge,
-       CASE WHEN priced THEN total::DECIMAL(18,4) ELSE 0 END AS calculated,
-       priced AS rate_matched,
-       coalesce(tor.known, false) AS tor_matched,
-       coalesce(tor.known, false) AND coalesce(contains(upper(q.delivery_name), tor.store_name), false) AS route_matched,
-       CASE WHEN coalesce(tor.known, false) THEN tor.source ELSE '' END AS source,
-       CASE WHEN coalesce(tor.known, false) THEN tor.dest_state ELSE '' END AS destination,
-       '' AS description
-FROM q LEFT JOIN tor ON q.reference = tor.tor_no
-),
-cons AS (
-WITH lines AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows
-           WHERE sheet = 'Consignments and Manifests' AND row_no <> 0),
-k AS (
-  SELECT path, row_no, cells, upper(cells[1]) AS c0 FROM r
-  WHERE NOT list_bool_and(list_transform(cells, lambda x: x IS NULL OR trim(x) = ''))),
-f AS (
-  SELECT *, (contains('RATES', c0) OR contains('MISC', c0)) AS is_charge FROM k
-  WHERE c0 IS NOT NULL AND c0 <> 'REFERENCE'
-    AND NOT (contains(c0, 'MANIFEST ') OR contains(c0, 'AUTO') OR contains(c0, 'TOTAL')
-             OR contains(c0, 'FUEL') OR contains(c0, 'BASE'))),
-o AS (
-  SELECT *, max(CASE WHEN NOT is_charge THEN row_no END)
-            OVER (PARTITION BY path ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS owner
-  FROM f),
-c AS (
-  SELECT path, owner,
-         arg_max(coalesce(cells[3], ''), row_no) AS charge_description,
-         arg_max(coalesce(try_cast(trim(cells[len(cells) - 1]) AS DECIMAL(18,4)), 0), row_no) AS base_charges,
-         arg_max(coalesce(try_cast(trim(cells[len(cells)]) AS DECIMAL(18,4)), 0), row_no) AS fuel_charges
-  FROM o WHERE is_charge AND owner IS NOT NULL GROUP BY path, owner)
-SELECT o.path, o.row_no, c0 AS reference, cells[2] AS customer_name, cells[3] AS suburb,
-       try_strptime(cells[4], '%Y-%m-%d')::DATE AS delivery_date,
-       try_cast(trim(cells[5]) AS DECIMAL(14,4)) AS carton_count,
-       try_cast(trim(cells[6]) AS DECIMAL(14,4)) AS pallet_count,
-       coalesce(c.charge_description, '') AS charge_description,
-       coalesce(c.base_charges, 0) AS base_charges,
-       coalesce(c.fuel_charges, 0) AS fuel_charges
-FROM o LEFT JOIN c ON o.path = c.path AND o.row_no = c.owner
-WHERE NOT is_charge
-),
-heads AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows),
-cover AS (
-  SELECT path, arg_min(cells[2], row_no) FILTER (WHERE cells[2] LIKE '%Invoice%') AS inv
-  FROM r WHERE sheet = 'Cover' GROUP BY path),
-sale AS (SELECT path, arg_max(cells[6], row_no) AS tot FROM r WHERE sheet = 'Sale Orders' GROUP BY path)
-SELECT cover.path,
-       try_cast(nullif(regexp_extract(inv, '\d+', 0), '') AS BIGINT) AS invoice_id,
-       try_cast(trim(sale.tot) AS DECIMAL(18,4)) AS total
-FROM cover LEFT JOIN sale USING (path)
-),
-tor AS (
-WITH once AS (SELECT tor_no, min(from_code) AS from_code, min(to_code) AS to_code
-              FROM transfer_orders GROUP BY tor_no HAVING count(*) = 1),
-d AS (SELECT dc_no, min(state) AS source FROM depots GROUP BY dc_no),
-s AS (SELECT store_no, min(upper(state)) AS dest_state, min(upper(store_name)) AS store_name
-      FROM stores GROUP BY store_no)
-SELECT tor_no, from_code, to_code, d.source, s.dest_state, s.store_name,
-       (d.dc_no IS NOT NULL AND s.store_no IS NOT NULL) AS known
-FROM once LEFT JOIN d ON once.from_code = d.dc_no LEFT JOIN s ON once.to_code = s.store_no
-),
-card AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM rate_card_sheets
-           WHERE path = 'ratecards/coldchain_store_rates.xlsx' AND sheet = 'Rates'),
-h AS (SELECT path, list_position(cells, 'STORE NAME') AS at FROM r WHERE row_no = 0)
-SELECT row_no AS card_row, cells[1] AS state, upper(cells[3]) AS zone, upper(cells[h.at]) AS store_name,
-       try_cast(trim(cells[8]) AS DECIMAL(10,5)) AS pallet_rate
-FROM r JOIN h USING (path) WHERE row_no > 0
-),
-l AS (SELECT lines.*, h.invoice_id, coalesce(upper(suburb), '') AS s
-      FROM lines JOIN heads h USING (path) WHERE h.invoice_id IS NOT NULL),
-hits AS (SELECT s, count(card.card_row) AS n, arg_min(card.zone, card.card_row) AS zone,
-                arg_min(card.pallet_rate, card.card_row) AS pallet_rate
-         FROM (SELECT DISTINCT s FROM l) d LEFT JOIN card ON contains(card.store_name, d.s)
-         GROUP BY s),
-x AS (SELECT l.*, hits.n, hits.zone AS hit_zone, hits.pallet_rate FROM l JOIN hits USING (s)),
-y AS (SELECT x.*,
-        CASE WHEN n = 1 THEN hit_zone ELSE '' END AS zone,
-        CASE WHEN n = 1 THEN (pallet_count * pallet_rate)::DECIMAL(18,4) ELSE 0 END AS pallet_calculated,
-        CASE WHEN n <> 1 THEN 0
-             WHEN hit_zone NOT IN ('ZONE 1', 'ZONE 2', 'ZONE 3') OR hit_zone IS NULL THEN 0
-             WHEN carton_count IS NULL THEN NULL
-             ELSE (WITH t(lo, cap) AS (SELECT CASE hit_zone WHEN 'ZONE 1' THEN 45 WHEN 'ZONE 2' THEN 55 ELSE 65 END,
-                                              CASE hit_zone WHEN 'ZONE 1' THEN 90 WHEN 'ZONE 2' THEN 100 ELSE 110 END)
-                   SELECT CASE WHEN carton_count <= 6 THEN lo
-                               WHEN carton_count <= 21 THEN lo + 3 * (carton_count - 6)
-                               WHEN carton_count <= 30 THEN cap
-                               ELSE cap + 3 * (carton_count - 30) END FROM t)
-        END::DECIMAL(18,4) AS carton_calculated
-      FROM x)
-SELECT 'COLDCHAIN' AS invoice_type, y.invoice_id, y.path, y.row_no, y.reference, y.customer_name, y.suburb,
-       y.delivery_date, y.carton_count, y.pallet_count, y.charge_description, y.base_charges, y.fuel_charges,
-       y.pallet_calculated, y.carton_calculated, y.zone, n >= 1 AS rate_matched,
-       coalesce(tor.known, false) AS tor_matched,
-       coalesce(tor.known, false) AND coalesce(contains(y.s, tor.store_name), false) AS route_matched,
-       CASE WHEN coalesce(tor.known, false) THEN tor.source ELSE '' END AS source,
-       CASE WHEN coalesce(tor.known, false) THEN tor.dest_state ELSE '' END AS destination,
-       '' AS description
-FROM y LEFT JOIN tor ON y.reference = tor.tor_no
-),
-lh AS (
-WITH raw AS (
-WITH tc AS (
-WITH p AS (SELECT DISTINCT ON (path, page) path, page, blocks FROM ocr_pages),
-b AS (SELECT path, page, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS pos FROM p),
-bl AS (SELECT path, page, pos, b.Id AS id, b.BlockType AS type, b.Text AS text, b.SelectionStatus AS sel,
-              b.RowIndex AS ri, b.ColumnIndex AS ci,
-              flatten(list_transform(list_filter(coalesce(b.Relationships, []), lambda r: r.Type = 'CHILD'),
-                                     lambda r: coalesce(r.Ids, []))) AS kids
-       FROM b),
-links AS (SELECT path, page, id AS parent_id, type AS parent_type, unnest(kids) AS child_id,
-                 generate_subscripts(kids, 1) AS child_pos
-          FROM bl WHERE type IN ('CELL', 'TABLE')),
-cell_text AS (
-  SELECT l.path, l.page, l.parent_id,
-         string_agg(CASE WHEN c.type = 'WORD' THEN c.text ELSE c.sel END, ' ' ORDER BY l.child_pos) AS text
-  FROM links l JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id
-  WHERE l.parent_type = 'CELL' AND c.type IN ('WORD', 'SELECTION_ELEMENT')
-  GROUP BY l.path, l.page, l.parent_id),
-tables AS (SELECT path, page, id, row_number() OVER (PARTITION BY path, page ORDER BY pos) AS table_no
-           FROM bl WHERE type = 'TABLE'),
-grid AS (
-  SELECT t.path, t.page, t.table_no, l.child_pos, c.ri, c.ci, coalesce(ct.text, '') AS text
-  FROM tables t
-  JOIN links l ON l.path = t.path AND l.page = t.page AND l.parent_id = t.id
-  JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id AND c.type = 'CELL'
-  LEFT JOIN cell_text ct ON ct.path = c.path AND ct.page = c.page AND ct.parent_id = c.id),
-w AS (SELECT *, max(ci) OVER (PARTITION BY path, page, table_no) AS width FROM grid),
-firsts AS (SELECT path, page, table_no, ri, ci, arg_min(text, child_pos) AS text, max(width) AS width
-           FROM w WHERE ri IS NOT NULL GROUP BY ALL),
-rows AS (SELECT path, page, table_no, ri, max(width) AS width, map(list(ci), list(text)) AS m
-         FROM firsts WHERE ci IS NOT NULL GROUP BY ALL
-         UNION ALL
-         SELECT path, page, table_no, ri, max(width), map([], []) FROM firsts GROUP BY ALL
-         HAVING count(ci) = 0)
-SELECT path, page, table_no::INTEGER AS table_no, ri::INTEGER AS row_index,
-       CASE WHEN coalesce(width, 0) >= 1
-            THEN list_transform(range(1, width + 1), lambda j: m[j])
-            ELSE [] END AS cells
-FROM rows
-),
-h AS (SELECT path, min((page, table_no, row_index)) AS hp, arg_min(cells[1], (page, table_no, row_index)) AS h0
-      FROM tc WHERE contains(cells[1], 'Collection Date') GROUP BY path),
-body AS (SELECT tc.* FROM tc JOIN h USING (path)
-         WHERE (page, table_no, row_index) > hp AND NOT coalesce(cells[1] = h0, false)),
-n AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY page, table_no, row_index) AS line_no,
-             count(*) OVER (PARTITION BY path) AS total FROM body)
-SELECT path, line_no::INTEGER AS line_no, cells[1] AS collection_date, cells[2] AS trip_code,
-       cells[3] AS consignment_no, cells[4] AS origin, cells[5] AS destination, cells[6] AS dest_zone,
-       cells[7] AS goods_description, cells[8] AS item_count, cells[9] AS weight, cells[10] AS cube,
-       cells[11] AS excl_gst
-FROM n WHERE line_no <= total - 3
-),
-clean AS (
-WITH x AS (
-WITH tc AS (
-WITH p AS (SELECT DISTINCT ON (path, page) path, page, blocks FROM ocr_pages),
-b AS (SELECT path, page, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS pos FROM p),
-bl AS (SELECT path, page, pos, b.Id AS id, b.BlockType AS type, b.Text AS text, b.SelectionStatus AS sel,
-              b.RowIndex AS ri, b.ColumnIndex AS ci,
-              flatten(list_transform(list_filter(coalesce(b.Relationships, []), lambda r: r.Type = 'CHILD'),
-                                     lambda r: coalesce(r.Ids, []))) AS kids
-       FROM b),
-links AS (SELECT path, page, id AS parent_id, type AS parent_type, unnest(kids) AS child_id,
-                 generate_subscripts(kids, 1) AS child_pos
-          FROM bl WHERE type IN ('CELL', 'TABLE')),
-cell_text AS (
-  SELECT l.path, l.page, l.parent_id,
-         string_agg(CASE WHEN c.type = 'WORD' THEN c.text ELSE c.sel END, ' ' ORDER BY l.child_pos) AS text
-  FROM links l JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id
-  WHERE l.parent_type = 'CELL' AND c.type IN ('WORD', 'SELECTION_ELEMENT')
-  GROUP BY l.path, l.page, l.parent_id),
-tables AS (SELECT path, page, id, row_number() OVER (PARTITION BY path, page ORDER BY pos) AS table_no
-           FROM bl WHERE type = 'TABLE'),
-grid AS (
-  SELECT t.path, t.page, t.table_no, l.child_pos, c.ri, c.ci, coalesce(ct.text, '') AS text
-  FROM tables t
-  JOIN links l ON l.path = t.path AND l.page = t.page AND l.parent_id = t.id
-  JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id AND c.type = 'CELL'
-  LEFT JOIN cell_text ct ON ct.path = c.path AND ct.page = c.page AND ct.parent_id = c.id),
-w AS (SELECT *, max(ci) OVER (PARTITION BY path, page, table_no) AS width FROM grid),
-firsts AS (SELECT path, page, table_no, ri, ci, arg_min(text, child_pos) AS text, max(width) AS width
-           FROM w WHERE ri IS NOT NULL GROUP BY ALL),
-rows AS (SELECT path, page, table_no, ri, max(width) AS width, map(list(ci), list(text)) AS m
-         FROM firsts WHERE ci IS NOT NULL GROUP BY ALL
-         UNION ALL
-         SELECT path, page, table_no, ri, max(width), map([], []) FROM firsts GROUP BY ALL
-         HAVING count(ci) = 0)
-SELECT path, page, table_no::INTEGER AS table_no, ri::INTEGER AS row_index,
-       CASE WHEN coalesce(width, 0) >= 1
-            THEN list_transform(range(1, width + 1), lambda j: m[j])
-            ELSE [] END AS cells
-FROM rows
-),
-h AS (SELECT path, min((page, table_no, row_index)) AS hp, arg_min(cells[1], (page, table_no, row_index)) AS h0
-      FROM tc WHERE contains(cells[1], 'Collection Date') GROUP BY path),
-body AS (SELECT tc.* FROM tc JOIN h USING (path)
-         WHERE (page, table_no, row_index) > hp AND NOT coalesce(cells[1] = h0, false)),
-n AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY page, table_no, row_index) AS line_no,
-             count(*) OVER (PARTITION BY path) AS total FROM body)
-SELECT path, line_no::INTEGER AS line_no, cells[1] AS collection_date, cells[2] AS trip_code,
-       cells[3] AS consignment_no, cells[4] AS origin, cells[5] AS destination, cells[6] AS dest_zone,
-       cells[7] AS goods_description, cells[8] AS item_count, cells[9] AS weight, cells[10] AS cube,
-       cells[11] AS excl_gst
-FROM n WHERE line_no <= total - 3
-),
-t AS (SELECT path, line_no,
-        CASE WHEN excl_gst IS NULL OR trim(excl_gst) = '' THEN 0::DECIMAL(18,4)
-             ELSE round(try_cast(regexp_replace(excl_gst, '[^0-9.]', '', 'g') AS DECIMAL(30,8)), 2)::DECIMAL(18,4)
-        END AS excl_gst,
-        CASE WHEN item_count IS NULL OR trim(item_count) = '' THEN 0 ELSE try_cast(trim(item_count) AS DECIMAL(14,4)) END AS item_count,
-        CASE WHEN weight IS NULL OR trim(weight) = '' THEN 0 ELSE try_cast(trim(weight) AS DECIMAL(14,4)) END AS weight,
-        CASE WHEN cube IS NULL OR trim(cube) = '' THEN 0 ELSE try_cast(trim(cube) AS DECIMAL(14,4)) END AS cube,
-        coalesce(contains(goods_description, 'WAIT'), false) AS is_demurrage,
-        try_cast(trim(string_split(dest_zone, ',')[2]) AS INTEGER) AS dest_postal_code,
-        replace(consignment_no, 'PB', '') AS order_key
-      FROM x)
-SELECT path, line_no, excl_gst, excl_gst IS NOT NULL AS amount_ok, item_count, weight, cube,
-       weight IS NOT NULL AND cube IS NOT NULL AS measures_ok, is_demurrage, dest_postal_code, order_key
-FROM t
-),
-heads AS (
-WITH kv AS (
-WITH p AS (SELECT DISTINCT ON (path, page) path, page, blocks FROM ocr_pages),
-b AS (SELECT path, page, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS pos FROM p),
-bl AS (SELECT path, page, pos, b.Id AS id, b.BlockType AS type, b.Text AS text, b.SelectionStatus AS sel,
-              coalesce(list_contains(b.EntityTypes, 'KEY'), false) AS is_key,
-              flatten(list_transform(list_filter(coalesce(b.Relationships, []), lambda r: r.Type = 'CHILD'),
-                                     lambda r: coalesce(r.Ids, []))) AS kids,
-              flatten(list_transform(list_filter(coalesce(b.Relationships, []), lambda r: r.Type = 'VALUE'),
-                                     lambda r: coalesce(r.Ids, []))) AS vals
-       FROM b),
-links AS (SELECT path, page, id AS parent_id, unnest(kids) AS child_id, generate_subscripts(kids, 1) AS child_pos
-          FROM bl WHERE type = 'KEY_VALUE_SET'),
-pieces AS (SELECT l.path, l.page, l.parent_id, l.child_pos,
-                  CASE WHEN c.type = 'WORD' THEN c.text || ' ' END AS key_piece,
-                  CASE WHEN c.type = 'WORD' THEN c.text || ' '
-                       WHEN c.type = 'SELECTION_ELEMENT' AND c.sel = 'SELECTED' THEN 'X ' END AS value_piece
-           FROM links l JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id),
-texts AS (SELECT path, page, parent_id,
-                 string_agg(key_piece, '' ORDER BY child_pos) AS key_text,
-                 string_agg(value_piece, '' ORDER BY child_pos) AS value_text
-          FROM pieces GROUP BY path, page, parent_id),
-keys AS (SELECT path, page, id, vals[-1] AS value_id,
-                row_number() OVER (PARTITION BY path, page ORDER BY pos) AS key_no
-         FROM bl WHERE type = 'KEY_VALUE_SET' AND is_key)
-SELECT k.path, k.page, k.key_no::INTEGER AS key_no, coalesce(kt.key_text, '') AS key,
-       coalesce(vt.value_text, '') AS value
-FROM keys k
-LEFT JOIN texts kt ON kt.path = k.path AND kt.page = k.page AND kt.parent_id = k.id
-LEFT JOIN texts vt ON vt.path = k.path AND vt.page = k.page AND vt.parent_id = k.value_id
-),
-f AS (SELECT path,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Invoice Number'))) AS invoice_number,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Invoice Date '))) AS invoice_date,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Account'))) AS account,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('ABN Number '))) AS abn_number,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Tax Invoice'))) AS invoice_address,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('GST Exclusive'))) AS total,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Accounts: '))) AS account_no,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Due Date:'))) AS due_date,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('BSB: '))) AS bsb
-      FROM kv GROUP BY path)
-SELECT path,
-       try_cast(nullif(regexp_extract(coalesce(invoice_number, ''), '\d+', 0), '') AS BIGINT) AS invoice_id,
-       try_strptime(trim(coalesce(invoice_date, '')), '%d %b %Y')::DATE AS invoice_date,
-       coalesce(account, '') AS account, coalesce(abn_number, '') AS abn_number,
-       coalesce(invoice_address, '') AS invoice_address,
-       try_cast(regexp_replace(coalesce(total, ''), '[^0-9.]', '', 'g') AS DECIMAL(18,4)) AS total,
-       coalesce(account_no, '') AS account_no,
-       try_strptime(trim(coalesce(due_date, '')), '%d %b %Y')::DATE AS due_date,
-       coalesce(bsb, '') AS bsb
-FROM f
-),
-card AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM rate_card_sheets
-           WHERE path = 'ratecards/linehaul_rates.xlsx' AND sheet = 'Rates'),
-b AS (SELECT row_no, unnest(cells) AS v, generate_subscripts(cells, 1) AS j FROM r WHERE row_no IN (1, 2)),
-cols AS (SELECT j, max(CASE WHEN row_no = 1 THEN try_cast(trim(v) AS DECIMAL(14,4)) END) AS lo,
-                   max(CASE WHEN row_no = 2 THEN try_cast(trim(v) AS DECIMAL(14,4)) END) AS hi
-         FROM b GROUP BY j),
-k AS (SELECT j, lo, hi, row_number() OVER (ORDER BY j) - 1 AS break_no FROM cols
-      WHERE lo IS NOT NULL AND hi IS NOT NULL)
-SELECT r.row_no AS card_row, try_cast(trim(r.cells[3]) AS INTEGER) AS postcode, k.break_no::INTEGER AS break_no,
-       k.lo, k.hi, try_cast(trim(r.cells[k.break_no + 4]) AS DECIMAL(10,5)) AS rate
-FROM r, k WHERE r.row_no >= 4 AND k.break_no >= 1
-),
-tor AS (
-WITH once AS (SELECT tor_no, min(from_code) AS from_code, min(to_code) AS to_code
-              FROM transfer_orders GROUP BY tor_no HAVING count(*) = 1),
-d AS (SELECT dc_no, min(state) AS source FROM depots GROUP BY dc_no),
-s AS (SELECT store_no, min(upper(state)) AS dest_state, min(upper(store_name)) AS store_name
-      FROM stores GROUP BY store_no)
-SELECT tor_no, from_code, to_code, d.source, s.dest_state, s.store_name,
-       (d.dc_no IS NOT NULL AND s.store_no IS NOT NULL) AS known
-FROM once LEFT JOIN d ON once.from_code = d.dc_no LEFT JOIN s ON once.to_code = s.store_no
-),
-pcs AS (SELECT postcode FROM card WHERE postcode IS NOT NULL GROUP BY postcode HAVING count(DISTINCT card_row) = 1),
-x AS (
-  SELECT r.path, r.line_no, r.collection_date, r.trip_code, r.consignment_no, r.origin, r.destination, r.dest_zone,
-         r.goods_description, c.item_count, c.weight, c.cube, c.excl_gst, c.amount_ok, c.measures_ok,
-         c.is_demurrage, c.dest_postal_code, c.order_key, h.invoice_id, h.invoice_date,
-         c.amount_ok AND (c.is_demurrage OR c.measures_ok) AS readable,
-         greatest(c.weight * 1000, c.cube * 250) AS kg
-  FROM raw r JOIN clean c USING (path, line_no) JOIN heads h USING (path) WHERE h.invoice_id IS NOT NULL),
-b AS (
-  SELECT x.path, x.line_no, arg_max(card.rate, card.break_no) AS rate
-  FROM x JOIN pcs ON pcs.postcode = x.dest_postal_code
-  JOIN card ON card.postcode = x.dest_postal_code AND card.lo <= x.kg AND x.kg <= card.hi
-  WHERE x.readable AND NOT x.is_demurrage
-  GROUP BY x.path, x.line_no),
-y AS (
-  SELECT x.*, b.line_no IS NOT NULL AS rate_matched, b.rate,
-         CASE month(x.invoice_date) WHEN 3 THEN 6.42 WHEN 4 THEN 10.62 WHEN 5 THEN 8.61 WHEN 6 THEN 13.59
-              ELSE 0 END AS pct
-  FROM x LEFT JOIN b USING (path, line_no))
-SELECT 'LINEHAUL' AS invoice_type, y.invoice_id, y.path, y.line_no, y.collection_date, y.trip_code,
-       y.consignment_no, y.origin, y.destination, y.dest_zone, y.goods_description, y.item_count, y.weight,
-       y.cube, y.excl_gst,
-       CASE WHEN readable AND is_demurrage THEN excl_gst
-            WHEN rate_matched THEN round(rate * kg * (1 + pct / 100), 2)::DECIMAL(18,4)
-            ELSE 0 END AS calculated,
-       rate_matched,
-       readable AND coalesce(tor.known, false)
-         AND coalesce(contains(upper(y.dest_zone), tor.store_name), false) AS route_matched,
-       readable AND coalesce(tor.known, false) AS tor_matched,
-       CASE WHEN readable AND coalesce(tor.known, false) THEN tor.source ELSE '' END AS source_state,
-       CASE WHEN readable AND coalesce(tor.known, false) THEN tor.dest_state ELSE '' END AS dest_state,
-       is_demurrage AS is_demurraged,
-       CASE WHEN rate_matched THEN dest_postal_code END AS dest_postal_code
-FROM y LEFT JOIN tor ON y.order_key = tor.tor_no
-),
-parcel AS (
-WITH lines AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows WHERE sheet = 'Invoice Detail'),
-h AS (SELECT path, list_transform(cells, lambda x: upper(x)) AS hc FROM r WHERE row_no = 0),
-l AS (
-  SELECT r.path, r.row_no,
-    r.cells[list_position(hc, 'CUSTOMER')] AS customer,
-    r.cells[list_position(hc, 'REGION')] AS region,
-    r.cells[list_position(hc, 'FROM STATE')] AS from_state,
-    r.cells[list_position(hc, 'TO STATE')] AS to_state,
-    try_cast(trim(r.cells[list_position(hc, 'FROM POSTAL CODE')]) AS INTEGER) AS from_postal_code,
-    try_cast(trim(r.cells[list_position(hc, 'TO POSTAL CODE')]) AS INTEGER) AS to_postal_code,
-    try_cast(trim(r.cells[list_position(hc, 'AMOUNT INCL TAX')]) AS DECIMAL(18,4)) AS amt_incl_tax,
-    try_cast(trim(r.cells[list_position(hc, 'AMOUNT EXCL TAX')]) AS DECIMAL(18,4)) AS amt_excl_tax,
-    r.cells[list_position(hc, 'CONSIGNMENT ID')] AS consignment_id,
-    r.cells[list_position(hc, 'ARTICLE ID')] AS article_id,
-    try_strptime(r.cells[list_position(hc, 'BILLING DATE')], '%Y-%m-%d')::DATE AS billing_date,
-    try_cast(trim(r.cells[list_position(hc, 'BILLED WEIGHT')]) AS DECIMAL(14,4)) AS billed_weight,
-    try_cast(trim(r.cells[list_position(hc, 'INVOICE NO')]) AS BIGINT) AS invoice_id
-  FROM r JOIN h USING (path) WHERE r.row_no <> 0)
-SELECT * FROM l WHERE from_state = 'NSW' AND to_state = 'NSW' AND billed_weight > 0
-),
-ranges AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM rate_card_sheets
-           WHERE path = 'ratecards/parcel_rates_nsw.xlsx' AND sheet = 'NSW Area Definitions' AND row_no > 0),
-p AS (SELECT row_no AS area_row, cells[1] AS area, unnest(string_split(cells[2], ',')) AS piece,
-             generate_subscripts(string_split(cells[2], ','), 1) AS piece_no FROM r),
-q AS (SELECT area_row, piece_no, area, regexp_replace(piece, '\s', '', 'g') AS sq FROM p)
-SELECT area_row, piece_no::INTEGER AS piece_no, area,
-       try_cast(CASE WHEN contains(sq, '-') THEN split_part(sq, '-', 1) ELSE sq END AS INTEGER) AS lo,
-       try_cast(CASE WHEN contains(sq, '-') THEN substr(sq, strpos(sq, '-') + 1) ELSE sq END AS INTEGER) AS hi
-FROM q
-WHERE lo IS NOT NULL AND hi IS NOT NULL
-),
-zones AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM rate_card_sheets
-           WHERE path = 'ratecards/parcel_rates_nsw.xlsx' AND sheet = 'NSW Zone Definitions'),
-o AS (SELECT unnest(cells) AS origin_area, generate_subscripts(cells, 1) AS j FROM r WHERE row_no = 0),
-c AS (SELECT row_no, cells[1] AS dest_area, unnest(cells) AS text, generate_subscripts(cells, 1) AS j
-      FROM r WHERE row_no > 0)
-SELECT origin_area, dest_area,
-       CASE WHEN strpos(text, ',') > 0 THEN substr(text, 1, strpos(text, ',') - 1) ELSE text END AS state_type,
-       CASE WHEN strpos(text, ',') > 0 THEN substr(text, strpos(text, ',') + 1) END AS lodgement
-FROM c JOIN o USING (j)
-WHERE j >= 2 AND text IS NOT NULL
-),
-rates AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM rate_card_sheets
-           WHERE path = 'ratecards/parcel_rates_nsw.xlsx' AND sheet = 'NSW_Rates'),
-h AS (SELECT path, list_position(cells, 'STATE TYPE') AS st, list_position(cells, 'LDGEMENT') AS lg,
-             list_position(cells, 'RATE') AS ra, list_position(cells, 'GST_INCLUSIVE') AS gi
-      FROM r WHERE row_no = 0),
-t AS (
-  SELECT row_no, cells[st] AS state_type, cells[lg] AS lodgement, cells[ra] AS origin_area,
-         try_cast(trim(cells[gi]) AS INTEGER) AS gst_inclusive,
-         try_cast(trim(cells[3]) AS DECIMAL(10,5)) AS tier_0_5, try_cast(trim(cells[4]) AS DECIMAL(10,5)) AS tier_1,
-         try_cast(trim(cells[5]) AS DECIMAL(10,5)) AS tier_3, try_cast(trim(cells[6]) AS DECIMAL(10,5)) AS tier_5,
-         try_cast(trim(cells[7]) AS DECIMAL(10,5)) AS base, try_cast(trim(cells[9]) AS DECIMAL(10,5)) AS per_kg
-  FROM r JOIN h USING (path) WHERE row_no > 0),
-w AS (SELECT *, row_number() OVER (PARTITION BY state_type, lodgement, origin_area, gst_inclusive ORDER BY row_no) AS k
-      FROM t)
-SELECT state_type, lodgement, origin_area, gst_inclusive, tier_0_5, tier_1, tier_3, tier_5, base, per_kg
-FROM w WHERE k = 1
-),
-report AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows WHERE sheet = 'Order Report'),
-h AS (SELECT path, min(row_no) AS hr FROM r WHERE cells[1] = 'Order Number' GROUP BY path)
-SELECT r.path, r.row_no, cells[1] AS order_number, cells[2] AS awb,
-       try_cast(trim(cells[3]) AS INTEGER) AS destination_postcode
-FROM r JOIN h USING (path) WHERE r.row_no > h.hr
-),
-pc AS (SELECT postcode, arg_min(area, area_row) AS area
-       FROM (SELECT from_postal_code AS postcode FROM lines UNION SELECT to_postal_code FROM lines) p
-       JOIN ranges ON p.postcode BETWEEN ranges.lo AND ranges.hi GROUP BY postcode),
-arts AS (SELECT awb, min(destination_postcode) AS dpc FROM report WHERE awb IS NOT NULL
-         GROUP BY awb HAVING count(*) = 1),
-x AS (
-  SELECT l.*, fa.area AS from_area, ta.area AS to_area, z.state_type AS st, z.origin_area IS NOT NULL AS has_zone,
-         ri.tier_0_5 AS i05, ri.tier_1 AS i1, ri.tier_3 AS i3, ri.tier_5 AS i5, ri.base AS ib, ri.per_kg AS ik,
-         ri.state_type IS NOT NULL AS has_i,
-         re.tier_0_5 AS e05, re.tier_1 AS e1, re.tier_3 AS e3, re.tier_5 AS e5, re.base AS eb, re.per_kg AS ek,
-         re.state_type IS NOT NULL AS has_e,
-         ceil(l.billed_weight) AS w
-  FROM lines l
-  LEFT JOIN pc fa ON fa.postcode = l.from_postal_code
-  LEFT JOIN pc ta ON ta.postcode = l.to_postal_code
-  LEFT JOIN zones z ON z.origin_area = fa.area AND z.dest_area = ta.area
-  LEFT JOIN rates ri ON ri.state_type = z.state_type AND ri.lodgement = z.lodgement AND ri.origin_area = fa.area
-                    AND ri.gst_inclusive = 1
-  LEFT JOIN rates re ON re.state_type = z.state_type AND re.lodgement = z.lodgement AND re.origin_area = fa.area
-                    AND re.gst_inclusive = 0),
-y AS (
-  SELECT x.*, from_postal_code IS NOT NULL AND from_area IS NOT NULL AND to_area IS NOT NULL AS both_areas,
-         from_postal_code IS NOT NULL AND from_area IS NOT NULL AND to_area IS NOT NULL AND has_zone
-           AND (has_i OR has_e) AS priced
-  FROM x)
-SELECT 'PARCEL' AS invoice_type, y.invoice_id, y.path, y.row_no, y.customer, y.region, y.from_state, y.to_state,
-       y.from_postal_code, y.to_postal_code, y.amt_incl_tax, y.amt_excl_tax, y.consignment_id, y.article_id,
-       y.billing_date, y.billed_weight,
-       CASE WHEN priced AND has_i THEN (CASE WHEN w <= 0.5 THEN i05 WHEN w <= 1 THEN i1 WHEN w <= 3 THEN i3
-                                             WHEN w <= 5 THEN i5 ELSE ib + w * ik END)::DECIMAL(18,4)
-            ELSE 0 END AS calculated_amt_incl_tax,
-       CASE WHEN priced AND has_e THEN (CASE WHEN w <= 0.5 THEN e05 WHEN w <= 1 THEN e1 WHEN w <= 3 THEN e3
-                                             WHEN w <= 5 THEN e5 ELSE eb + w * ek END)::DECIMAL(18,4)
-            ELSE 0 END AS calculated_amt_excl_tax,
-       CASE WHEN from_postal_code IS NULL THEN 'FROM_POSTAL_CODE  is null'
-            WHEN both_areas AND arts.awb IS NULL THEN 'Article Id not found' ELSE '' END AS description,
-       both_areas AND arts.awb IS NOT NULL AS article_id_matched,
-       both_areas AND arts.awb IS NOT NULL AND coalesce(arts.dpc = y.to_postal_code, false) AS route_matched,
-       from_postal_code IS NULL OR priced AS rate_matched
-FROM y LEFT JOIN arts ON arts.awb = y.article_id
-),
-lhc AS (
-WITH x AS (
-WITH tc AS (
-WITH p AS (SELECT DISTINCT ON (path, page) path, page, blocks FROM ocr_pages),
-b AS (SELECT path, page, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS pos FROM p),
-bl AS (SELECT path, page, pos, b.Id AS id, b.BlockType AS type, b.Text AS text, b.SelectionStatus AS sel,
-              b.RowIndex AS ri, b.ColumnIndex AS ci,
-              flatten(list_transform(list_filter(coalesce(b.Relationships, []), lambda r: r.Type = 'CHILD'),
-                                     lambda r: coalesce(r.Ids, []))) AS kids
-       FROM b),
-links AS (SELECT path, page, id AS parent_id, type AS parent_type, unnest(kids) AS child_id,
-                 generate_subscripts(kids, 1) AS child_pos
-          FROM bl WHERE type IN ('CELL', 'TABLE')),
-cell_text AS (
-  SELECT l.path, l.page, l.parent_id,
-         string_agg(CASE WHEN c.type = 'WORD' THEN c.text ELSE c.sel END, ' ' ORDER BY l.child_pos) AS text
-  FROM links l JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id
-  WHERE l.parent_type = 'CELL' AND c.type IN ('WORD', 'SELECTION_ELEMENT')
-  GROUP BY l.path, l.page, l.parent_id),
-tables AS (SELECT path, page, id, row_number() OVER (PARTITION BY path, page ORDER BY pos) AS table_no
-           FROM bl WHERE type = 'TABLE'),
-grid AS (
-  SELECT t.path, t.page, t.table_no, l.child_pos, c.ri, c.ci, coalesce(ct.text, '') AS text
-  FROM tables t
-  JOIN links l ON l.path = t.path AND l.page = t.page AND l.parent_id = t.id
-  JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id AND c.type = 'CELL'
-  LEFT JOIN cell_text ct ON ct.path = c.path AND ct.page = c.page AND ct.parent_id = c.id),
-w AS (SELECT *, max(ci) OVER (PARTITION BY path, page, table_no) AS width FROM grid),
-firsts AS (SELECT path, page, table_no, ri, ci, arg_min(text, child_pos) AS text, max(width) AS width
-           FROM w WHERE ri IS NOT NULL GROUP BY ALL),
-rows AS (SELECT path, page, table_no, ri, max(width) AS width, map(list(ci), list(text)) AS m
-         FROM firsts WHERE ci IS NOT NULL GROUP BY ALL
-         UNION ALL
-         SELECT path, page, table_no, ri, max(width), map([], []) FROM firsts GROUP BY ALL
-         HAVING count(ci) = 0)
-SELECT path, page, table_no::INTEGER AS table_no, ri::INTEGER AS row_index,
-       CASE WHEN coalesce(width, 0) >= 1
-            THEN list_transform(range(1, width + 1), lambda j: m[j])
-            ELSE [] END AS cells
-FROM rows
-),
-h AS (SELECT path, min((page, table_no, row_index)) AS hp, arg_min(cells[1], (page, table_no, row_index)) AS h0
-      FROM tc WHERE contains(cells[1], 'Collection Date') GROUP BY path),
-body AS (SELECT tc.* FROM tc JOIN h USING (path)
-         WHERE (page, table_no, row_index) > hp AND NOT coalesce(cells[1] = h0, false)),
-n AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY page, table_no, row_index) AS line_no,
-             count(*) OVER (PARTITION BY path) AS total FROM body)
-SELECT path, line_no::INTEGER AS line_no, cells[1] AS collection_date, cells[2] AS trip_code,
-       cells[3] AS consignment_no, cells[4] AS origin, cells[5] AS destination, cells[6] AS dest_zone,
-       cells[7] AS goods_description, cells[8] AS item_count, cells[9] AS weight, cells[10] AS cube,
-       cells[11] AS excl_gst
-FROM n WHERE line_no <= total - 3
-),
-t AS (SELECT path, line_no,
-        CASE WHEN excl_gst IS NULL OR trim(excl_gst) = '' THEN 0::DECIMAL(18,4)
-             ELSE round(try_cast(regexp_replace(excl_gst, '[^0-9.]', '', 'g') AS DECIMAL(30,8)), 2)::DECIMAL(18,4)
-        END AS excl_gst,
-        CASE WHEN item_count IS NULL OR trim(item_count) = '' THEN 0 ELSE try_cast(trim(item_count) AS DECIMAL(14,4)) END AS item_count,
-        CASE WHEN weight IS NULL OR trim(weight) = '' THEN 0 ELSE try_cast(trim(weight) AS DECIMAL(14,4)) END AS weight,
-        CASE WHEN cube IS NULL OR trim(cube) = '' THEN 0 ELSE try_cast(trim(cube) AS DECIMAL(14,4)) END AS cube,
-        coalesce(contains(goods_description, 'WAIT'), false) AS is_demurrage,
-        try_cast(trim(string_split(dest_zone, ',')[2]) AS INTEGER) AS dest_postal_code,
-        replace(consignment_no, 'PB', '') AS order_key
-      FROM x)
-SELECT path, line_no, excl_gst, excl_gst IS NOT NULL AS amount_ok, item_count, weight, cube,
-       weight IS NOT NULL AND cube IS NOT NULL AS measures_ok, is_demurrage, dest_postal_code, order_key
-FROM t
-),
-lh2 AS (SELECT lh.*, c.amount_ok, c.measures_ok FROM lh JOIN lhc c USING (path, line_no)),
-pa AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM rate_card_sheets
-           WHERE path = 'ratecards/parcel_rates_nsw.xlsx' AND sheet = 'NSW Area Definitions' AND row_no > 0),
-p AS (SELECT row_no AS area_row, cells[1] AS area, unnest(string_split(cells[2], ',')) AS piece,
-             generate_subscripts(string_split(cells[2], ','), 1) AS piece_no FROM r),
-q AS (SELECT area_row, piece_no, area, regexp_replace(piece, '\s', '', 'g') AS sq FROM p)
-SELECT area_row, piece_no::INTEGER AS piece_no, area,
-       try_cast(CASE WHEN contains(sq, '-') THEN split_part(sq, '-', 1) ELSE sq END AS INTEGER) AS lo,
-       try_cast(CASE WHEN contains(sq, '-') THEN substr(sq, strpos(sq, '-') + 1) ELSE sq END AS INTEGER) AS hi
-FROM q
-WHERE lo IS NOT NULL AND hi IS NOT NULL
-),
-pcode AS (SELECT DISTINCT p.postcode FROM (SELECT from_postal_code AS postcode FROM parcel UNION SELECT to_postal_code FROM parcel) p
-          JOIN pa ON p.postcode BETWEEN pa.lo AND pa.hi),
-allf AS (
-  SELECT path, invoice_type, invoice_id, row_no AS pos,
-    coalesce(NOT rate_matched OR NOT tor_matched OR NOT coalesce(abs(charge - calculated) <= 0.01, false), true) AS f
-  FROM sales
-  UNION ALL
-  SELECT path, invoice_type, invoice_id, row_no,
-    coalesce(NOT rate_matched OR NOT tor_matched OR NOT route_matched
-      OR coalesce(abs(round(pallet_calculated + carton_calculated, 2) - (base_charges + fuel_charges)) >= 0.01, false), true)
-  FROM cons
-  UNION ALL
-  SELECT path, invoice_type, invoice_id, line_no,
-    coalesce(NOT amount_ok OR (NOT is_demurraged AND NOT measures_ok) OR (NOT rate_matched AND NOT is_demurraged)
-      OR NOT tor_matched OR NOT route_matched OR coalesce(abs(calculated - excl_gst) >= 0.01, false), true)
-  FROM lh2
-  UNION ALL
-  SELECT path, invoice_type, invoice_id, row_no,
-    coalesce(from_postal_code IS NULL
-      OR from_postal_code NOT IN (SELECT postcode FROM pcode) OR to_postal_code IS NULL
-      OR to_postal_code NOT IN (SELECT postcode FROM pcode)
-      OR NOT article_id_matched
-      OR NOT coalesce(abs(amt_incl_tax - calculated_amt_incl_tax) <= 0.01, false)
-      OR NOT coalesce(abs(amt_excl_tax - calculated_amt_excl_tax) <= 0.01, false), true)
-  FROM parcel),
-flags AS (SELECT path, min(invoice_type) AS invoice_type, arg_min(invoice_id, pos) AS invoice_id,
-                 count(*) FILTER (WHERE f) AS flagged_lines, count(*) FILTER (WHERE f) > 0 AS needs_review
-          FROM allf GROUP BY path),
-ch AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows),
-cover AS (
-  SELECT path, arg_min(cells[2], row_no) FILTER (WHERE cells[2] LIKE '%Invoice%') AS inv
-  FROM r WHERE sheet = 'Cover' GROUP BY path),
-sale AS (SELECT path, arg_max(cells[6], row_no) AS tot FROM r WHERE sheet = 'Sale Orders' GROUP BY path)
-SELECT cover.path,
-       try_cast(nullif(regexp_extract(inv, '\d+', 0), '') AS BIGINT) AS invoice_id,
-       try_cast(trim(sale.tot) AS DECIMAL(18,4)) AS total
-FROM cover LEFT JOIN sale USING (path)
-),
-lhh AS (
-WITH kv AS (
-WITH p AS (SELECT DISTINCT ON (path, page) path, page, blocks FROM ocr_pages),
-b AS (SELECT path, page, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS pos FROM p),
-bl AS (SELECT path, page, pos, b.Id AS id, b.BlockType AS type, b.Text AS text, b.SelectionStatus AS sel,
-              coalesce(list_contains(b.EntityTypes, 'KEY'), false) AS is_key,
-              flatten(list_transform(list_filter(coalesce(b.Relationships, []), lambda r: r.Type = 'CHILD'),
-                                     lambda r: coalesce(r.Ids, []))) AS kids,
-              flatten(list_transform(list_filter(coalesce(b.Relationships, []), lambda r: r.Type = 'VALUE'),
-                                     lambda r: coalesce(r.Ids, []))) AS vals
-       FROM b),
-links AS (SELECT path, page, id AS parent_id, unnest(kids) AS child_id, generate_subscripts(kids, 1) AS child_pos
-          FROM bl WHERE type = 'KEY_VALUE_SET'),
-pieces AS (SELECT l.path, l.page, l.parent_id, l.child_pos,
-                  CASE WHEN c.type = 'WORD' THEN c.text || ' ' END AS key_piece,
-                  CASE WHEN c.type = 'WORD' THEN c.text || ' '
-                       WHEN c.type = 'SELECTION_ELEMENT' AND c.sel = 'SELECTED' THEN 'X ' END AS value_piece
-           FROM links l JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id),
-texts AS (SELECT path, page, parent_id,
-                 string_agg(key_piece, '' ORDER BY child_pos) AS key_text,
-                 string_agg(value_piece, '' ORDER BY child_pos) AS value_text
-          FROM pieces GROUP BY path, page, parent_id),
-keys AS (SELECT path, page, id, vals[-1] AS value_id,
-                row_number() OVER (PARTITION BY path, page ORDER BY pos) AS key_no
-         FROM bl WHERE type = 'KEY_VALUE_SET' AND is_key)
-SELECT k.path, k.page, k.key_no::INTEGER AS key_no, coalesce(kt.key_text, '') AS key,
-       coalesce(vt.value_text, '') AS value
-FROM keys k
-LEFT JOIN texts kt ON kt.path = k.path AND kt.page = k.page AND kt.parent_id = k.id
-LEFT JOIN texts vt ON vt.path = k.path AND vt.page = k.page AND vt.parent_id = k.value_id
-),
-f AS (SELECT path,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Invoice Number'))) AS invoice_number,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Invoice Date '))) AS invoice_date,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Account'))) AS account,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('ABN Number '))) AS abn_number,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Tax Invoice'))) AS invoice_address,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('GST Exclusive'))) AS total,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Accounts: '))) AS account_no,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Due Date:'))) AS due_date,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('BSB: '))) AS bsb
-      FROM kv GROUP BY path)
-SELECT path,
-       try_cast(nullif(regexp_extract(coalesce(invoice_number, ''), '\d+', 0), '') AS BIGINT) AS invoice_id,
-       try_strptime(trim(coalesce(invoice_date, '')), '%d %b %Y')::DATE AS invoice_date,
-       coalesce(account, '') AS account, coalesce(abn_number, '') AS abn_number,
-       coalesce(invoice_address, '') AS invoice_address,
-       try_cast(regexp_replace(coalesce(total, ''), '[^0-9.]', '', 'g') AS DECIMAL(18,4)) AS total,
-       coalesce(account_no, '') AS account_no,
-       try_strptime(trim(coalesce(due_date, '')), '%d %b %Y')::DATE AS due_date,
-       coalesce(bsb, '') AS bsb
-FROM f
-),
-ph AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows WHERE sheet = 'Invoice Detail'),
-h AS (SELECT path, list_transform(cells, lambda x: upper(x)) AS hc FROM r WHERE row_no = 0),
-l AS (
-  SELECT r.path, r.row_no,
-    r.cells[list_position(hc, 'FROM STATE')] AS from_state,
-    r.cells[list_position(hc, 'TO STATE')] AS to_state,
-    try_cast(trim(r.cells[list_position(hc, 'AMOUNT INCL TAX')]) AS DECIMAL(18,4)) AS amt_incl_tax,
-    try_cast(trim(r.cells[list_position(hc, 'BILLED WEIGHT')]) AS DECIMAL(14,4)) AS billed_weight,
-    try_cast(trim(r.cells[list_position(hc, 'INVOICE NO')]) AS BIGINT) AS invoice_id
-  FROM r JOIN h USING (path) WHERE r.row_no <> 0)
-SELECT path, arg_min(invoice_id, row_no) AS invoice_id, sum(amt_incl_tax) AS total
-FROM l WHERE from_state = 'NSW' AND to_state = 'NSW' AND billed_weight > 0
-GROUP BY path
-),
-heads AS (SELECT path, invoice_id, total, 'COLDCHAIN' AS invoice_type FROM ch
-          UNION ALL SELECT path, invoice_id, total, 'LINEHAUL' FROM lhh
-          UNION ALL SELECT path, invoice_id, total, 'PARCEL' FROM ph),
-acc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY uploaded_at, upload_id) AS k
-                       FROM landing_files) WHERE k = 1),
-register AS (
-  SELECT acc.path AS invoice_path, acc.invoice_type, heads.invoice_id, heads.total::DECIMAL(18,4) AS total,
-         acc.uploaded_at, 'RETAILER' AS vendor,
-         CASE WHEN coalesce(flags.needs_review, false) THEN 'PERMISSION' ELSE 'PENDING' END AS status
-  FROM acc JOIN heads ON heads.path = acc.path AND heads.invoice_type = acc.invoice_type
-  LEFT JOIN flags ON flags.path = acc.path
-  WHERE acc.invoice_type IN ('COLDCHAIN', 'LINEHAUL', 'PARCEL') AND heads.invoice_id IS NOT NULL)
-, per AS (
+WITH per AS (
   SELECT path,
          bool_or(NOT coalesce(tor_matched, false)) AS tor_missing,
          bool_or(NOT coalesce(route_matched, false)) AS route_missing,
@@ -698,7 +8,7 @@ register AS (
          sum(CASE WHEN rate_matched THEN (base_charges + fuel_charges) END) AS total,
          sum(CASE WHEN rate_matched AND (base_charges + fuel_charges) - (pallet_calculated + carton_calculated) > 0 THEN (base_charges + fuel_charges) - (pallet_calculated + carton_calculated) END) AS over,
          sum(CASE WHEN rate_matched AND (base_charges + fuel_charges) - (pallet_calculated + carton_calculated) < 0 THEN (pallet_calculated + carton_calculated) - (base_charges + fuel_charges) END) AS under
-  FROM cons GROUP BY path)
+  FROM consignment_invoice_audit GROUP BY path)
 SELECT r.invoice_type, r.invoice_id, r.invoice_path,
        CASE WHEN coalesce(tor_missing, false) THEN 'TOR Not found' ELSE 'TOR FOUND' END AS tor_status,
        CASE WHEN coalesce(route_missing, false) THEN 'Not Matched ' ELSE 'Matched' END AS delivery_route,
@@ -706,5 +16,5 @@ SELECT r.invoice_type, r.invoice_id, r.invoice_path,
        round(coalesce(per.total, 0), 2)::DECIMAL(18,4) AS total_amount,
        round(coalesce(over, 0), 2)::DECIMAL(18,4) AS over_charged,
        round(coalesce(under, 0), 2)::DECIMAL(18,4) AS under_charged
-FROM register r LEFT JOIN per ON per.path = r.invoice_path
+FROM invoice_register r LEFT JOIN per ON per.path = r.invoice_path
 WHERE r.invoice_type = 'COLDCHAIN'

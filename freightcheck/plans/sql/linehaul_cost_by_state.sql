@@ -1,236 +1,4 @@
 -- Mean re-priced linehaul cost per destination state, every state listed.
-WITH lh AS (
-WITH raw AS (
-WITH tc AS (
-WITH p AS (SELECT DISTINCT ON (path, page) path, page, blocks FROM ocr_pages),
-b AS (SELECT path, page, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS pos FROM p),
-bl AS (SELECT path, page, pos, b.Id AS id, b.BlockType AS type, b.Text AS text, b.SelectionStatus AS sel,
-              b.RowIndex AS ri, b.ColumnIndex AS ci,
-              flatten(list_transform(list_filter(coalesce(b.Relationships, []), lambda r: r.Type = 'CHILD'),
-                                     lambda r: coalesce(r.Ids, []))) AS kids
-       FROM b),
-links AS (SELECT path, page, id AS parent_id, type AS parent_type, unnest(kids) AS child_id,
-                 generate_subscripts(kids, 1) AS child_pos
-          FROM bl WHERE type IN ('CELL', 'TABLE')),
-cell_text AS (
-  SELECT l.path, l.page, l.parent_id,
-         string_agg(CASE WHEN c.type = 'WORD' THEN c.text ELSE c.sel END, ' ' ORDER BY l.child_pos) AS text
-  FROM links l JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id
-  WHERE l.parent_type = 'CELL' AND c.type IN ('WORD', 'SELECTION_ELEMENT')
-  GROUP BY l.path, l.page, l.parent_id),
-tables AS (SELECT path, page, id, row_number() OVER (PARTITION BY path, page ORDER BY pos) AS table_no
-           FROM bl WHERE type = 'TABLE'),
-grid AS (
-  SELECT t.path, t.page, t.table_no, l.child_pos, c.ri, c.ci, coalesce(ct.text, '') AS text
-  FROM tables t
-  JOIN links l ON l.path = t.path AND l.page = t.page AND l.parent_id = t.id
-  JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id AND c.type = 'CELL'
-  LEFT JOIN cell_text ct ON ct.path = c.path AND ct.page = c.page AND ct.parent_id = c.id),
-w AS (SELECT *, max(ci) OVER (PARTITION BY path, page, table_no) AS width FROM grid),
-firsts AS (SELECT path, page, table_no, ri, ci, arg_min(text, child_pos) AS text, max(width) AS width
-           FROM w WHERE ri IS NOT NULL GROUP BY ALL),
-rows AS (SELECT path, page, table_no, ri, max(width) AS width, map(list(ci), list(text)) AS m
-         FROM firsts WHERE ci IS NOT NULL GROUP BY ALL
-         UNION ALL
-         SELECT path, page, table_no, ri, max(width), map([], []) FROM firsts GROUP BY ALL
-         HAVING count(ci) = 0)
-SELECT path, page, table_no::INTEGER AS table_no, ri::INTEGER AS row_index,
-       CASE WHEN coalesce(width, 0) >= 1
-            THEN list_transform(range(1, width + 1), lambda j: m[j])
-            ELSE [] END AS cells
-FROM rows
-),
-h AS (SELECT path, min((page, table_no, row_index)) AS hp, arg_min(cells[1], (page, table_no, row_index)) AS h0
-      FROM tc WHERE contains(cells[1], 'Collection Date') GROUP BY path),
-body AS (SELECT tc.* FROM tc JOIN h USING (path)
-         WHERE (page, table_no, row_index) > hp AND NOT coalesce(cells[1] = h0, false)),
-n AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY page, table_no, row_index) AS line_no,
-             count(*) OVER (PARTITION BY path) AS total FROM body)
-SELECT path, line_no::INTEGER AS line_no, cells[1] AS collection_date, cells[2] AS trip_code,
-       cells[3] AS consignment_no, cells[4] AS origin, cells[5] AS destination, cells[6] AS dest_zone,
-       cells[7] AS goods_description, cells[8] AS item_count, cells[9] AS weight, cells[10] AS cube,
-       cells[11] AS excl_gst
-FROM n WHERE line_no <= total - 3
-),
-clean AS (
-WITH x AS (
-WITH tc AS (
-WITH p AS (SELECT DISTINCT ON (path, page) path, page, blocks FROM ocr_pages),
-b AS (SELECT path, page, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS pos FROM p),
-bl AS (SELECT path, page, pos, b.Id AS id, b.BlockType AS type, b.Text AS text, b.SelectionStatus AS sel,
-              b.RowIndex AS ri, b.ColumnIndex AS ci,
-              flatten(list_transform(list_filter(coalesce(b.Relationships, []), lambda r: r.Type = 'CHILD'),
-                                     lambda r: coalesce(r.Ids, []))) AS kids
-       FROM b),
-links AS (SELECT path, page, id AS parent_id, type AS parent_type, unnest(kids) AS child_id,
-                 generate_subscripts(kids, 1) AS child_pos
-          FROM bl WHERE type IN ('CELL', 'TABLE')),
-cell_text AS (
-  SELECT l.path, l.page, l.parent_id,
-         string_agg(CASE WHEN c.type = 'WORD' THEN c.text ELSE c.sel END, ' ' ORDER BY l.child_pos) AS text
-  FROM links l JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id
-  WHERE l.parent_type = 'CELL' AND c.type IN ('WORD', 'SELECTION_ELEMENT')
-  GROUP BY l.path, l.page, l.parent_id),
-tables AS (SELECT path, page, id, row_number() OVER (PARTITION BY path, page ORDER BY pos) AS table_no
-           FROM bl WHERE type = 'TABLE'),
-grid AS (
-  SELECT t.path, t.page, t.table_no, l.child_pos, c.ri, c.ci, coalesce(ct.text, '') AS text
-  FROM tables t
-  JOIN links l ON l.path = t.path AND l.page = t.page AND l.parent_id = t.id
-  JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id AND c.type = 'CELL'
-  LEFT JOIN cell_text ct ON ct.path = c.path AND ct.page = c.page AND ct.parent_id = c.id),
-w AS (SELECT *, max(ci) OVER (PARTITION BY path, page, table_no) AS width FROM grid),
-firsts AS (SELECT path, page, table_no, ri, ci, arg_min(text, child_pos) AS text, max(width) AS width
-           FROM w WHERE ri IS NOT NULL GROUP BY ALL),
-rows AS (SELECT path, page, table_no, ri, max(width) AS width, map(list(ci), list(text)) AS m
-         FROM firsts WHERE ci IS NOT NULL GROUP BY ALL
-         UNION ALL
-         SELECT path, page, table_no, ri, max(width), map([], []) FROM firsts GROUP BY ALL
-         HAVING count(ci) = 0)
-SELECT path, page, table_no::INTEGER AS table_no, ri::INTEGER AS row_index,
-       CASE WHEN coalesce(width, 0) >= 1
-            THEN list_transform(range(1, width + 1), lambda j: m[j])
-            ELSE [] END AS cells
-FROM rows
-),
-h AS (SELECT path, min((page, table_no, row_index)) AS hp, arg_min(cells[1], (page, table_no, row_index)) AS h0
-      FROM tc WHERE contains(cells[1], 'Collection Date') GROUP BY path),
-body AS (SELECT tc.* FROM tc JOIN h USING (path)
-         WHERE (page, table_no, row_index) > hp AND NOT coalesce(cells[1] = h0, false)),
-n AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY page, table_no, row_index) AS line_no,
-             count(*) OVER (PARTITION BY path) AS total FROM body)
-SELECT path, line_no::INTEGER AS line_no, cells[1] AS collection_date, cells[2] AS trip_code,
-       cells[3] AS consignment_no, cells[4] AS origin, cells[5] AS destination, cells[6] AS dest_zone,
-       cells[7] AS goods_description, cells[8] AS item_count, cells[9] AS weight, cells[10] AS cube,
-       cells[11] AS excl_gst
-FROM n WHERE line_no <= total - 3
-),
-t AS (SELECT path, line_no,
-        CASE WHEN excl_gst IS NULL OR trim(excl_gst) = '' THEN 0::DECIMAL(18,4)
-             ELSE round(try_cast(regexp_replace(excl_gst, '[^0-9.]', '', 'g') AS DECIMAL(30,8)), 2)::DECIMAL(18,4)
-        END AS excl_gst,
-        CASE WHEN item_count IS NULL OR trim(item_count) = '' THEN 0 ELSE try_cast(trim(item_count) AS DECIMAL(14,4)) END AS item_count,
-        CASE WHEN weight IS NULL OR trim(weight) = '' THEN 0 ELSE try_cast(trim(weight) AS DECIMAL(14,4)) END AS weight,
-        CASE WHEN cube IS NULL OR trim(cube) = '' THEN 0 ELSE try_cast(trim(cube) AS DECIMAL(14,4)) END AS cube,
-        coalesce(contains(goods_description, 'WAIT'), false) AS is_demurrage,
-        try_cast(trim(string_split(dest_zone, ',')[2]) AS INTEGER) AS dest_postal_code,
-        replace(consignment_no, 'PB', '') AS order_key
-      FROM x)
-SELECT path, line_no, excl_gst, excl_gst IS NOT NULL AS amount_ok, item_count, weight, cube,
-       weight IS NOT NULL AND cube IS NOT NULL AS measures_ok, is_demurrage, dest_postal_code, order_key
-FROM t
-),
-heads AS (
-WITH kv AS (
-WITH p AS (SELECT DISTINCT ON (path, page) path, page, blocks FROM ocr_pages),
-b AS (SELECT path, page, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS pos FROM p),
-bl AS (SELECT path, page, pos, b.Id AS id, b.BlockType AS type, b.Text AS text, b.SelectionStatus AS sel,
-              coalesce(list_contains(b.EntityTypes, 'KEY'), false) AS is_key,
-              flatten(list_transform(list_filter(coalesce(b.Relationships, []), lambda r: r.Type = 'CHILD'),
-                                     lambda r: coalesce(r.Ids, []))) AS kids,
-              flatten(list_transform(list_filter(coalesce(b.Relationships, []), lambda r: r.Type = 'VALUE'),
-                                     lambda r: coalesce(r.Ids, []))) AS vals
-       FROM b),
-links AS (SELECT path, page, id AS parent_id, unnest(kids) AS child_id, generate_subscripts(kids, 1) AS child_pos
-          FROM bl WHERE type = 'KEY_VALUE_SET'),
-pieces AS (SELECT l.path, l.page, l.parent_id, l.child_pos,
-                  CASE WHEN c.type = 'WORD' THEN c.text || ' ' END AS key_piece,
-                  CASE WHEN c.type = 'WORD' THEN c.text || ' '
-                       WHEN c.type = 'SELECTION_ELEMENT' AND c.sel = 'SELECTED' THEN 'X ' END AS value_piece
-           FROM links l JOIN bl c ON c.path = l.path AND c.page = l.page AND c.id = l.child_id),
-texts AS (SELECT path, page, parent_id,
-                 string_agg(key_piece, '' ORDER BY child_pos) AS key_text,
-                 string_agg(value_piece, '' ORDER BY child_pos) AS value_text
-          FROM pieces GROUP BY path, page, parent_id),
-keys AS (SELECT path, page, id, vals[-1] AS value_id,
-                row_number() OVER (PARTITION BY path, page ORDER BY pos) AS key_no
-         FROM bl WHERE type = 'KEY_VALUE_SET' AND is_key)
-SELECT k.path, k.page, k.key_no::INTEGER AS key_no, coalesce(kt.key_text, '') AS key,
-       coalesce(vt.value_text, '') AS value
-FROM keys k
-LEFT JOIN texts kt ON kt.path = k.path AND kt.page = k.page AND kt.parent_id = k.id
-LEFT JOIN texts vt ON vt.path = k.path AND vt.page = k.page AND vt.parent_id = k.value_id
-),
-f AS (SELECT path,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Invoice Number'))) AS invoice_number,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Invoice Date '))) AS invoice_date,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Account'))) AS account,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('ABN Number '))) AS abn_number,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Tax Invoice'))) AS invoice_address,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('GST Exclusive'))) AS total,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Accounts: '))) AS account_no,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('Due Date:'))) AS due_date,
-        arg_min(value, (page, key_no)) FILTER (WHERE contains(lower(key), lower('BSB: '))) AS bsb
-      FROM kv GROUP BY path)
-SELECT path,
-       try_cast(nullif(regexp_extract(coalesce(invoice_number, ''), '\d+', 0), '') AS BIGINT) AS invoice_id,
-       try_strptime(trim(coalesce(invoice_date, '')), '%d %b %Y')::DATE AS invoice_date,
-       coalesce(account, '') AS account, coalesce(abn_number, '') AS abn_number,
-       coalesce(invoice_address, '') AS invoice_address,
-       try_cast(regexp_replace(coalesce(total, ''), '[^0-9.]', '', 'g') AS DECIMAL(18,4)) AS total,
-       coalesce(account_no, '') AS account_no,
-       try_strptime(trim(coalesce(due_date, '')), '%d %b %Y')::DATE AS due_date,
-       coalesce(bsb, '') AS bsb
-FROM f
-),
-card AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM rate_card_sheets
-           WHERE path = 'ratecards/linehaul_rates.xlsx' AND sheet = 'Rates'),
-b AS (SELECT row_no, unnest(cells) AS v, generate_subscripts(cells, 1) AS j FROM r WHERE row_no IN (1, 2)),
-cols AS (SELECT j, max(CASE WHEN row_no = 1 THEN try_cast(trim(v) AS DECIMAL(14,4)) END) AS lo,
-                   max(CASE WHEN row_no = 2 THEN try_cast(trim(v) AS DECIMAL(14,4)) END) AS hi
-         FROM b GROUP BY j),
-k AS (SELECT j, lo, hi, row_number() OVER (ORDER BY j) - 1 AS break_no FROM cols
-      WHERE lo IS NOT NULL AND hi IS NOT NULL)
-SELECT r.row_no AS card_row, try_cast(trim(r.cells[3]) AS INTEGER) AS postcode, k.break_no::INTEGER AS break_no,
-       k.lo, k.hi, try_cast(trim(r.cells[k.break_no + 4]) AS DECIMAL(10,5)) AS rate
-FROM r, k WHERE r.row_no >= 4 AND k.break_no >= 1
-),
-tor AS (
-WITH once AS (SELECT tor_no, min(from_code) AS from_code, min(to_code) AS to_code
-              FROM transfer_orders GROUP BY tor_no HAVING count(*) = 1),
-d AS (SELECT dc_no, min(state) AS source FROM depots GROUP BY dc_no),
-s AS (SELECT store_no, min(upper(state)) AS dest_state, min(upper(store_name)) AS store_name
-      FROM stores GROUP BY store_no)
-SELECT tor_no, from_code, to_code, d.source, s.dest_state, s.store_name,
-       (d.dc_no IS NOT NULL AND s.store_no IS NOT NULL) AS known
-FROM once LEFT JOIN d ON once.from_code = d.dc_no LEFT JOIN s ON once.to_code = s.store_no
-),
-pcs AS (SELECT postcode FROM card WHERE postcode IS NOT NULL GROUP BY postcode HAVING count(DISTINCT card_row) = 1),
-x AS (
-  SELECT r.path, r.line_no, r.collection_date, r.trip_code, r.consignment_no, r.origin, r.destination, r.dest_zone,
-         r.goods_description, c.item_count, c.weight, c.cube, c.excl_gst, c.amount_ok, c.measures_ok,
-         c.is_demurrage, c.dest_postal_code, c.order_key, h.invoice_id, h.invoice_date,
-         c.amount_ok AND (c.is_demurrage OR c.measures_ok) AS readable,
-         greatest(c.weight * 1000, c.cube * 250) AS kg
-  FROM raw r JOIN clean c USING (path, line_no) JOIN heads h USING (path) WHERE h.invoice_id IS NOT NULL),
-b AS (
-  SELECT x.path, x.line_no, arg_max(card.rate, card.break_no) AS rate
-  FROM x JOIN pcs ON pcs.postcode = x.dest_postal_code
-  JOIN card ON card.postcode = x.dest_postal_code AND card.lo <= x.kg AND x.kg <= card.hi
-  WHERE x.readable AND NOT x.is_demurrage
-  GROUP BY x.path, x.line_no),
-y AS (
-  SELECT x.*, b.line_no IS NOT NULL AS rate_matched, b.rate,
-         CASE month(x.invoice_date) WHEN 3 THEN 6.42 WHEN 4 THEN 10.62 WHEN 5 THEN 8.61 WHEN 6 THEN 13.59
-              ELSE 0 END AS pct
-  FROM x LEFT JOIN b USING (path, line_no))
-SELECT 'LINEHAUL' AS invoice_type, y.invoice_id, y.path, y.line_no, y.collection_date, y.trip_code,
-       y.consignment_no, y.origin, y.destination, y.dest_zone, y.goods_description, y.item_count, y.weight,
-       y.cube, y.excl_gst,
-       CASE WHEN readable AND is_demurrage THEN excl_gst
-            WHEN rate_matched THEN round(rate * kg * (1 + pct / 100), 2)::DECIMAL(18,4)
-            ELSE 0 END AS calculated,
-       rate_matched,
-       readable AND coalesce(tor.known, false)
-         AND coalesce(contains(upper(y.dest_zone), tor.store_name), false) AS route_matched,
-       readable AND coalesce(tor.known, false) AS tor_matched,
-       CASE WHEN readable AND coalesce(tor.known, false) THEN tor.source ELSE '' END AS source_state,
-       CASE WHEN readable AND coalesce(tor.known, false) THEN tor.dest_state ELSE '' END AS dest_state,
-       is_demurrage AS is_demurraged,
-       CASE WHEN rate_matched THEN dest_postal_code END AS dest_postal_code
-FROM y LEFT JOIN tor ON y.order_key = tor.tor_no
-)
 SELECT s.state, coalesce((((2 * sum((lh.calculated) * 10000)::HUGEINT + 100 * count(lh.calculated)) // (200 * count(lh.calculated))) / 100), 0)::DECIMAL(18,4) AS avg_cost
 FROM (VALUES ('NSW'), ('VIC'), ('QLD'), ('WA'), ('SA'), ('TAS'), ('NT'), ('ACT')) s(state)
-LEFT JOIN lh ON lh.dest_state = s.state GROUP BY s.state
+LEFT JOIN linehaul_invoice_audit lh ON lh.dest_state = s.state GROUP BY s.state

@@ -1,117 +1,5 @@
 -- Mean re-priced tax-inclusive parcel cost per origin and billing date.
-WITH parcel AS (
-WITH lines AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows WHERE sheet = 'Invoice Detail'),
-h AS (SELECT path, list_transform(cells, lambda x: upper(x)) AS hc FROM r WHERE row_no = 0),
-l AS (
-  SELECT r.path, r.row_no,
-    r.cells[list_position(hc, 'CUSTOMER')] AS customer,
-    r.cells[list_position(hc, 'REGION')] AS region,
-    r.cells[list_position(hc, 'FROM STATE')] AS from_state,
-    r.cells[list_position(hc, 'TO STATE')] AS to_state,
-    try_cast(trim(r.cells[list_position(hc, 'FROM POSTAL CODE')]) AS INTEGER) AS from_postal_code,
-    try_cast(trim(r.cells[list_position(hc, 'TO POSTAL CODE')]) AS INTEGER) AS to_postal_code,
-    try_cast(trim(r.cells[list_position(hc, 'AMOUNT INCL TAX')]) AS DECIMAL(18,4)) AS amt_incl_tax,
-    try_cast(trim(r.cells[list_position(hc, 'AMOUNT EXCL TAX')]) AS DECIMAL(18,4)) AS amt_excl_tax,
-    r.cells[list_position(hc, 'CONSIGNMENT ID')] AS consignment_id,
-    r.cells[list_position(hc, 'ARTICLE ID')] AS article_id,
-    try_strptime(r.cells[list_position(hc, 'BILLING DATE')], '%Y-%m-%d')::DATE AS billing_date,
-    try_cast(trim(r.cells[list_position(hc, 'BILLED WEIGHT')]) AS DECIMAL(14,4)) AS billed_weight,
-    try_cast(trim(r.cells[list_position(hc, 'INVOICE NO')]) AS BIGINT) AS invoice_id
-  FROM r JOIN h USING (path) WHERE r.row_no <> 0)
-SELECT * FROM l WHERE from_state = 'NSW' AND to_state = 'NSW' AND billed_weight > 0
-),
-ranges AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM rate_card_sheets
-           WHERE path = 'ratecards/parcel_rates_nsw.xlsx' AND sheet = 'NSW Area Definitions' AND row_no > 0),
-p AS (SELECT row_no AS area_row, cells[1] AS area, unnest(string_split(cells[2], ',')) AS piece,
-             generate_subscripts(string_split(cells[2], ','), 1) AS piece_no FROM r),
-q AS (SELECT area_row, piece_no, area, regexp_replace(piece, '\s', '', 'g') AS sq FROM p)
-SELECT area_row, piece_no::INTEGER AS piece_no, area,
-       try_cast(CASE WHEN contains(sq, '-') THEN split_part(sq, '-', 1) ELSE sq END AS INTEGER) AS lo,
-       try_cast(CASE WHEN contains(sq, '-') THEN substr(sq, strpos(sq, '-') + 1) ELSE sq END AS INTEGER) AS hi
-FROM q
-WHERE lo IS NOT NULL AND hi IS NOT NULL
-),
-zones AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM rate_card_sheets
-           WHERE path = 'ratecards/parcel_rates_nsw.xlsx' AND sheet = 'NSW Zone Definitions'),
-o AS (SELECT unnest(cells) AS origin_area, generate_subscripts(cells, 1) AS j FROM r WHERE row_no = 0),
-c AS (SELECT row_no, cells[1] AS dest_area, unnest(cells) AS text, generate_subscripts(cells, 1) AS j
-      FROM r WHERE row_no > 0)
-SELECT origin_area, dest_area,
-       CASE WHEN strpos(text, ',') > 0 THEN substr(text, 1, strpos(text, ',') - 1) ELSE text END AS state_type,
-       CASE WHEN strpos(text, ',') > 0 THEN substr(text, strpos(text, ',') + 1) END AS lodgement
-FROM c JOIN o USING (j)
-WHERE j >= 2 AND text IS NOT NULL
-),
-rates AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM rate_card_sheets
-           WHERE path = 'ratecards/parcel_rates_nsw.xlsx' AND sheet = 'NSW_Rates'),
-h AS (SELECT path, list_position(cells, 'STATE TYPE') AS st, list_position(cells, 'LDGEMENT') AS lg,
-             list_position(cells, 'RATE') AS ra, list_position(cells, 'GST_INCLUSIVE') AS gi
-      FROM r WHERE row_no = 0),
-t AS (
-  SELECT row_no, cells[st] AS state_type, cells[lg] AS lodgement, cells[ra] AS origin_area,
-         try_cast(trim(cells[gi]) AS INTEGER) AS gst_inclusive,
-         try_cast(trim(cells[3]) AS DECIMAL(10,5)) AS tier_0_5, try_cast(trim(cells[4]) AS DECIMAL(10,5)) AS tier_1,
-         try_cast(trim(cells[5]) AS DECIMAL(10,5)) AS tier_3, try_cast(trim(cells[6]) AS DECIMAL(10,5)) AS tier_5,
-         try_cast(trim(cells[7]) AS DECIMAL(10,5)) AS base, try_cast(trim(cells[9]) AS DECIMAL(10,5)) AS per_kg
-  FROM r JOIN h USING (path) WHERE row_no > 0),
-w AS (SELECT *, row_number() OVER (PARTITION BY state_type, lodgement, origin_area, gst_inclusive ORDER BY row_no) AS k
-      FROM t)
-SELECT state_type, lodgement, origin_area, gst_inclusive, tier_0_5, tier_1, tier_3, tier_5, base, per_kg
-FROM w WHERE k = 1
-),
-report AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows WHERE sheet = 'Order Report'),
-h AS (SELECT path, min(row_no) AS hr FROM r WHERE cells[1] = 'Order Number' GROUP BY path)
-SELECT r.path, r.row_no, cells[1] AS order_number, cells[2] AS awb,
-       try_cast(trim(cells[3]) AS INTEGER) AS destination_postcode
-FROM r JOIN h USING (path) WHERE r.row_no > h.hr
-),
-pc AS (SELECT postcode, arg_min(area, area_row) AS area
-       FROM (SELECT from_postal_code AS postcode FROM lines UNION SELECT to_postal_code FROM lines) p
-       JOIN ranges ON p.postcode BETWEEN ranges.lo AND ranges.hi GROUP BY postcode),
-arts AS (SELECT awb, min(destination_postcode) AS dpc FROM report WHERE awb IS NOT NULL
-         GROUP BY awb HAVING count(*) = 1),
-x AS (
-  SELECT l.*, fa.area AS from_area, ta.area AS to_area, z.state_type AS st, z.origin_area IS NOT NULL AS has_zone,
-         ri.tier_0_5 AS i05, ri.tier_1 AS i1, ri.tier_3 AS i3, ri.tier_5 AS i5, ri.base AS ib, ri.per_kg AS ik,
-         ri.state_type IS NOT NULL AS has_i,
-         re.tier_0_5 AS e05, re.tier_1 AS e1, re.tier_3 AS e3, re.tier_5 AS e5, re.base AS eb, re.per_kg AS ek,
-         re.state_type IS NOT NULL AS has_e,
-         ceil(l.billed_weight) AS w
-  FROM lines l
-  LEFT JOIN pc fa ON fa.postcode = l.from_postal_code
-  LEFT JOIN pc ta ON ta.postcode = l.to_postal_code
-  LEFT JOIN zones z ON z.origin_area = fa.area AND z.dest_area = ta.area
-  LEFT JOIN rates ri ON ri.state_type = z.state_type AND ri.lodgement = z.lodgement AND ri.origin_area = fa.area
-                    AND ri.gst_inclusive = 1
-  LEFT JOIN rates re ON re.state_type = z.state_type AND re.lodgement = z.lodgement AND re.origin_area = fa.area
-                    AND re.gst_inclusive = 0),
-y AS (
-  SELECT x.*, from_postal_code IS NOT NULL AND from_area IS NOT NULL AND to_area IS NOT NULL AS both_areas,
-         from_postal_code IS NOT NULL AND from_area IS NOT NULL AND to_area IS NOT NULL AND has_zone
-           AND (has_i OR has_e) AS priced
-  FROM x)
-SELECT 'PARCEL' AS invoice_type, y.invoice_id, y.path, y.row_no, y.customer, y.region, y.from_state, y.to_state,
-       y.from_postal_code, y.to_postal_code, y.amt_incl_tax, y.amt_excl_tax, y.consignment_id, y.article_id,
-       y.billing_date, y.billed_weight,
-       CASE WHEN priced AND has_i THEN (CASE WHEN w <= 0.5 THEN i05 WHEN w <= 1 THEN i1 WHEN w <= 3 THEN i3
-                                             WHEN w <= 5 THEN i5 ELSE ib + w * ik END)::DECIMAL(18,4)
-            ELSE 0 END AS calculated_amt_incl_tax,
-       CASE WHEN priced AND has_e THEN (CASE WHEN w <= 0.5 THEN e05 WHEN w <= 1 THEN e1 WHEN w <= 3 THEN e3
-                                             WHEN w <= 5 THEN e5 ELSE eb + w * ek END)::DECIMAL(18,4)
-            ELSE 0 END AS calculated_amt_excl_tax,
-       CASE WHEN from_postal_code IS NULL THEN 'FROM_POSTAL_CODE  is null'
-            WHEN both_areas AND arts.awb IS NULL THEN 'Article Id not found' ELSE '' END AS description,
-       both_areas AND arts.awb IS NOT NULL AS article_id_matched,
-       both_areas AND arts.awb IS NOT NULL AND coalesce(arts.dpc = y.to_postal_code, false) AS route_matched,
-       from_postal_code IS NULL OR priced AS rate_matched
-FROM y LEFT JOIN arts ON arts.awb = y.article_id
-)
 SELECT from_state AS origin_state, billing_date,
        coalesce((((2 * sum((calculated_amt_incl_tax) * 10000)::HUGEINT + 100 * count(calculated_amt_incl_tax)) // (200 * count(calculated_amt_incl_tax))) / 100), 0)::DECIMAL(18,4) AS avg_cost
-FROM parcel WHERE from_state IN ('NSW','VIC','QLD','WA','SA','TAS','NT','ACT') AND billing_date IS NOT NULL
+FROM parcel_invoice_audit parcel WHERE from_state IN ('NSW','VIC','QLD','WA','SA','TAS','NT','ACT') AND billing_date IS NOT NULL
 GROUP BY ALL

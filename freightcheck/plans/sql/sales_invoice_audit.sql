@@ -1,41 +1,10 @@
 -- Audited sales lines: charge text re-priced from its (quantity, price,
 -- subtotal) triples and the transfer order and store route matched.
-WITH lines AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows WHERE sheet = 'Sale Orders'),
-last AS (SELECT path, max(row_no) AS last_row FROM r GROUP BY path)
-SELECT r.path, r.row_no,
-       coalesce(try_strptime(cells[1], '%Y-%m-%d'), try_strptime(cells[1], '%d/%m/%Y'))::DATE AS date_added,
-       cells[2] AS sale_id, cells[3] AS reference, cells[4] AS delivery_name, cells[5] AS charge_description,
-       try_cast(trim(cells[6]) AS DECIMAL(18,4)) AS charge
-FROM r JOIN last USING (path)
-WHERE r.row_no >= 2 AND r.row_no < last.last_row
-),
-heads AS (
-WITH r AS (SELECT DISTINCT path, sheet, sheet_no, row_no, cells FROM sheet_rows),
-cover AS (
-  SELECT path, arg_min(cells[2], row_no) FILTER (WHERE cells[2] LIKE '%Invoice%') AS inv
-  FROM r WHERE sheet = 'Cover' GROUP BY path),
-sale AS (SELECT path, arg_max(cells[6], row_no) AS tot FROM r WHERE sheet = 'Sale Orders' GROUP BY path)
-SELECT cover.path,
-       try_cast(nullif(regexp_extract(inv, '\d+', 0), '') AS BIGINT) AS invoice_id,
-       try_cast(trim(sale.tot) AS DECIMAL(18,4)) AS total
-FROM cover LEFT JOIN sale USING (path)
-),
-tor AS (
-WITH once AS (SELECT tor_no, min(from_code) AS from_code, min(to_code) AS to_code
-              FROM transfer_orders GROUP BY tor_no HAVING count(*) = 1),
-d AS (SELECT dc_no, min(state) AS source FROM depots GROUP BY dc_no),
-s AS (SELECT store_no, min(upper(state)) AS dest_state, min(upper(store_name)) AS store_name
-      FROM stores GROUP BY store_no)
-SELECT tor_no, from_code, to_code, d.source, s.dest_state, s.store_name,
-       (d.dc_no IS NOT NULL AND s.store_no IS NOT NULL) AS known
-FROM once LEFT JOIN d ON once.from_code = d.dc_no LEFT JOIN s ON once.to_code = s.store_no
-),
-p AS (
+WITH p AS (
   SELECT l.*, h.invoice_id,
          list_transform(regexp_extract_all(coalesce(charge_description, ''), '\d+(\.\d+)?'),
                         lambda s: try_cast(s AS DECIMAL(20,6))) AS nums
-  FROM lines l JOIN heads h USING (path) WHERE h.invoice_id IS NOT NULL),
+  FROM sales_line_extract l JOIN cold_chain_invoice_header h USING (path) WHERE h.invoice_id IS NOT NULL),
 q AS (
   SELECT *, len(nums) % 3 <> 1 AS priced,
          coalesce(list_sum(list_transform(range(0, len(nums)),
@@ -51,4 +20,4 @@ SELECT 'COLDCHAIN' AS invoice_type, q.invoice_id, q.path, q.row_no, q.date_added
        CASE WHEN coalesce(tor.known, false) THEN tor.source ELSE '' END AS source,
        CASE WHEN coalesce(tor.known, false) THEN tor.dest_state ELSE '' END AS destination,
        '' AS description
-FROM q LEFT JOIN tor ON q.reference = tor.tor_no
+FROM q LEFT JOIN transfer_order_lookup tor ON q.reference = tor.tor_no

@@ -8,7 +8,7 @@ aggregations, which combine map-side, rather than windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightcheck.functions.cells import MONEY
@@ -105,6 +105,28 @@ def apply_status_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
                     F.coalesce("_status", "status").alias("status"), "status_updated_at"))
 
 
+def status_history(register: DataFrame, updates: DataFrame) -> DataFrame:
+    """The statuses each registered invoice went through, as periods with who opened them.
+
+    An invoice starts with the status in the register. Its valid decisions
+    follow by time, then by update id; one that repeats the current status opens
+    no period. ``valid_from`` is NULL for the first period and ``valid_to`` for
+    the last. Invoices that share carrier and number share their decisions.
+    """
+    keys = ["invoice_path", "invoice_type", "invoice_id"]
+    first = register.select(*keys, "status", F.lit(None).cast("timestamp").alias("valid_from"),
+                            F.lit(None).cast("string").alias("changed_by"), F.lit(None).cast("long").alias("update_id"))
+    later = register.select(*keys).join(
+        valid_updates(updates).select("invoice_type", "invoice_id", "status", F.col("updated_at").alias("valid_from"),
+                                      F.col("updated_by").alias("changed_by"), "update_id"), ["invoice_type", "invoice_id"])
+    own = Window.partitionBy("invoice_path")
+    by_time = own.orderBy(F.col("update_id").isNotNull(), "valid_from", "update_id")
+    opened = (first.unionByName(later).withColumn("before", F.lag("status").over(by_time))
+              .where(F.col("before").isNull() | (F.col("before") != F.col("status"))))
+    return opened.select(*keys, F.row_number().over(by_time).alias("period_no"), "status", "valid_from",
+                         F.lead("valid_from").over(by_time).alias("valid_to"), "changed_by")
+
+
 def unmatched_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
     """Decisions that name no registered invoice, reported for follow-up."""
     keys = register.select("invoice_type", "invoice_id").distinct()

@@ -21,8 +21,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from freightcheck.plans.batch import read_stored, write_partition
 from freightcheck.plans.context import AuditPlan
 from freightcheck.plans.workflow import APPROVAL_STAGE, STAGES, STATUSES
+from freightcheck.session import shared_root
 from freightcheck.sources.tables import read_table
-from freightcheck.streaming.intake import shared_root
 
 
 DECISION_SCHEMA = StructType([
@@ -51,6 +51,8 @@ def latest_decision_stream(updates: DataFrame) -> DataFrame:
 
 def _write_changes(register: DataFrame, changes: DataFrame, target: str, batch_id: int) -> None:
     write_partition(changes, target, "decisions", batch_id)
+    # What was written is read back, so the stream's aggregation runs once.
+    changes = changes.sparkSession.read.schema(changes.schema).parquet(f"{target}/decisions/batch_id={batch_id}")
     approved = (register.join(changes.filter(F.col("status") == "APPROVED"), ["invoice_type", "invoice_id"])
                 .select("invoice_path", "invoice_type", "invoice_id",
                         F.lit(len(STAGES) + 1).cast("int").alias("stage_no"), F.lit(APPROVAL_STAGE).alias("stage")))
@@ -83,7 +85,10 @@ def run_status_stream(spark: SparkSession, base: str, register: DataFrame, targe
 
 def streamed_statuses(spark: SparkSession, base: str) -> DataFrame:
     """Run a fresh decision stream over ``base`` and return every invoice's status."""
-    register = AuditPlan(spark, base).register
     run = f"{shared_root(spark)}/freightcheck-status-{uuid.uuid4().hex}"
+    plan = AuditPlan(spark, base)
+    write_partition(plan.register, f"{run}/tables", "register", 0)
+    plan.release()
+    register = read_stored(spark, f"{run}/tables", "register").drop("batch_id")
     run_status_stream(spark, base, register, f"{run}/tables", f"{run}/checkpoint")
     return current_statuses(spark, register, f"{run}/tables")
