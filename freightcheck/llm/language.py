@@ -9,7 +9,6 @@ loses less than a penalty for each, so a share has to be earned.
 from __future__ import annotations
 
 import functools
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 BITS = 16
-LETTER = re.compile(r"[^\W\d_]")
 PRIOR = 0.05
 ROUNDS = 15
 
@@ -107,7 +105,7 @@ def identify(docs: DataFrame, models: dict[str, np.ndarray], penalty: float = 5.
     def run(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            if not names or text is None or not LETTER.search(text):
+            if not names or text is None or not any(map(str.isalpha, text)):
                 rows.append((UNKNOWN, 0.0, {}))
                 continue
             counts = np.bincount(trigrams(text), minlength=1 << BITS)

@@ -21,6 +21,8 @@ from freightcheck.llm.tokenizing import encoder
 
 #: Ids that a task hands on at a time.
 OUTPUT_BYTES = 4 << 20
+#: Fillings that a step of the search looks at.
+LEAVES = 40
 #: A way to fill a sequence, as uses of each length, and how many sequences are filled so.
 Filling = tuple[dict[int, int], int]
 
@@ -125,7 +127,7 @@ def fill(counts: dict[int, int], capacity: int, effort: int = 20_000) -> list[Fi
             best, options = [filling for filling, _, _ in path], []
             used = sum(times for _, times in best)
         elif options is None:
-            options = stock.fillings(capacity, 40)[:3]
+            options = stock.fillings(capacity, LEAVES)
         if options:
             uses = options.pop(0)
             times = stock.take(uses)
@@ -177,7 +179,7 @@ class _Stock:
 
         A filling is dominated if one of its pieces could give way to a larger
         one. At most ``leaves`` are looked at, those of large pieces first; the
-        first is the best-fit one, and none is looked at after one without waste.
+        first is the best-fit one.
         """
         largest = self.sizes[-1]
         found: list[tuple[int, dict[int, int]]] = []
@@ -200,7 +202,7 @@ class _Stock:
             for k in range(top - 1, -1, -1):
                 size = self.sizes[k]
                 for n in range(min(spare(size, uses), room // size), 0, -1):
-                    if looked >= leaves or found and not found[-1][0]:
+                    if looked >= leaves:
                         return
                     extend(room - n * size, k, uses | {size: uses.get(size, 0) + n})
 

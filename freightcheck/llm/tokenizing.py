@@ -9,6 +9,8 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+
 # White space and the rest as the tokenizers' own patterns see them: Python
 # would also count the characters 1C to 1F as white space.
 SPACE, INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -17,8 +19,8 @@ SPACE, INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 WORD = rf"(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\s!-/:-@\[-`{{-~])|{INK}+)"
 WORDS, SPACED_WORDS = re.compile(WORD), re.compile(rf"{SPACE}*{WORD}|{SPACE}+")
 MOST_WORDS = 1_200_000
-#: Texts that are encoded together.
-TEXTS = 250
+#: Texts that are encoded together, and new words that are encoded as one text.
+TEXTS, JOINED = 250, 200
 
 
 class WordEncoder:
@@ -55,11 +57,23 @@ class WordEncoder:
             if len(self.known) + len(new) > MOST_WORDS:
                 self.known.clear()
                 new = every
-            new = list(new)
-            self.known.update(zip(new, (array("I", x.ids).tobytes() for x in self._encode(new))))
+            self._learn(new)
             for words in listed:
                 yield b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words. Those that one space parts from the next are encoded together, which takes half the time."""
+        space = "" if self.words is SPACED_WORDS else " "
+        together = [w for w in new if space or w[0] == " " and not w[1:2].isspace()]
+        alone = list(new.difference(together))
+        self.known.update(zip(alone, (array("I", x.ids).tobytes() for x in self._encode(alone))))
+        parts = [together[i:i + JOINED] for i in range(0, len(together), JOINED)]
+        for words, found in zip(parts, self.tokenizer.encode_batch([space.join(p) for p in parts], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4").tobytes()
+            starts = np.cumsum([0] + [len(w) + len(space) for w in words])
+            cuts = (4 * np.searchsorted([a for a, _ in found.offsets], starts)).tolist()
+            self.known.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
