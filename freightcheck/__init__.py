@@ -7,8 +7,7 @@ human review and summarised in per-invoice and dashboard reports.
 
 Every job is a DataFrame transformation over many invoices at once:
 
-* ``freightcheck.sources``   reading the input tables, decoding workbooks,
-  archiving documents and storing audited facts.
+* ``freightcheck.sources``   reading the input tables.
 * ``freightcheck.functions`` column expressions shared by the operators
   (cell access, number and date parsing, money rounding, scans).
 * ``freightcheck.operators`` extraction, rate cards, pricing, order matching,
