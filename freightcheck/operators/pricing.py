@@ -71,15 +71,22 @@ def store_card_hits(suburbs: DataFrame, card: DataFrame) -> DataFrame:
 
     ``suburbs`` has one column ``s``. The card is fixed and small, so each
     distinct suburb is tested against it once; lines are joined back to the
-    result by equality. Returns (s, hits, zone, pallet_rate), zone and rate
-    from the single hit when there is exactly one.
+    result by equality. Returns (s, hits, zone, store_name, pallet_rate), the
+    last three from the single hit when there is exactly one.
     """
     pairs = suburbs.join(F.broadcast(card.select("card_row", "zone", "store_name", "pallet_rate")),
                          F.col("store_name").contains(F.col("s")), "left")
     return pairs.groupBy("s").agg(
         F.count("card_row").alias("hits"),
-        F.min_by(F.struct("zone", "pallet_rate"), "card_row").alias("_one")) \
-        .select("s", "hits", "_one.zone", "_one.pallet_rate")
+        F.min_by(F.struct("zone", "store_name", "pallet_rate"), "card_row").alias("_one")) \
+        .select("s", "hits", "_one.zone", "_one.store_name", "_one.pallet_rate")
+
+
+def with_card_store(lines: DataFrame, card: DataFrame) -> DataFrame:
+    """Lines whose suburb hits exactly one row of the card, with that row's ``card_store``; others are left out."""
+    keyed = lines.withColumn("_s", F.coalesce(F.upper("suburb"), F.lit("")))
+    hits = store_card_hits(keyed.select(F.col("_s").alias("s")).distinct(), card).where("hits = 1")
+    return keyed.join(hits.select(F.col("s").alias("_s"), F.col("store_name").alias("card_store")), "_s").drop("_s")
 
 
 def fuel_percent(month: Column, schedule: dict[int, str] = FUEL_SCHEDULE) -> Column:
@@ -110,6 +117,20 @@ def pick_break(breaks: Column, kg: Column) -> Column:
     return F.when(F.size(fitting) > 0, F.array_max(fitting))
 
 
+def with_weight_break(lines: DataFrame, card: DataFrame) -> DataFrame:
+    """Adds the chargeable ``kg`` of linehaul lines and the ``break_no`` that holds it, whether or not the card has their postcode.
+
+    Both are NULL if a measure is unreadable. All postcodes share the bounds of
+    the breaks, so each distinct weight is tested against these few once.
+    """
+    kg = F.when(F.col("weight").isNotNull() & F.col("cube").isNotNull(), chargeable_kg(F.col("weight"), F.col("cube")))
+    weighed = lines.withColumn("kg", kg)
+    bounds = F.broadcast(card.select("break_no", "lo", "hi").distinct())
+    breaks = (weighed.select(F.col("kg").alias("_kg")).where("_kg IS NOT NULL").distinct()
+              .join(bounds, F.col("_kg").between(F.col("lo"), F.col("hi"))).groupBy("_kg").agg(F.max("break_no").alias("break_no")))
+    return weighed.join(breaks, F.col("kg") == F.col("_kg"), "left").drop("_kg")
+
+
 def postcode_areas(ranges: DataFrame) -> DataFrame:
     """Area of each postcode on the card: that of the lowest area row whose range holds it.
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightcheck.operators import audit, ocr
-from freightcheck.plans import (accruals, card_checks, claims, dashboards, insights, line_store, order_repair, payments,
-                                reports, workflow)
+from freightcheck.plans import (accruals, card_checks, claims, dashboards, fair_prices, insights, journal, line_store,
+                                order_repair, overlaps, payments, reports, savings, workflow)
 from freightcheck.plans.context import AuditPlan, CARRIERS, DEFAULT_VENDOR, STATE_LIST, STATUSES
 from freightcheck.session import shared_root
 
@@ -223,6 +223,17 @@ def payment_run(spark: SparkSession, base: str) -> DataFrame:
     return payments.run_decisions(spark, target, 0)
 
 
+def freight_cost_journal(spark: SparkSession, base: str) -> DataFrame:
+    """Ledger entries of the invoices that a first payment run releases: their billed cost by receiving store."""
+    p = _plan(spark, base)
+    target = _new_folder(spark, "journal")
+    payments.release_payments(payments.decisions_of(p), target, 0)
+    released = payments.run_decisions(spark, target, 0).where("released")
+    lines = line_store.every_line(p.sales, p.consignments, p.linehaul, p.parcels, p.linehaul_headers)
+    journal.post_entries(journal.journal_entries(released, lines, p.order_lookup), target, 0)
+    return journal.posted_entries(spark, target)
+
+
 # ----- invoice reports -------------------------------------------------------
 def sales_line_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.sales_line_report(_plan(spark, base).sales)
@@ -412,3 +423,34 @@ def freight_accrual(spark: SparkSession, base: str) -> DataFrame:
     p = _plan(spark, base)
     keyed = insights.order_keyed_lines(p.sales, p.consignments, p.linehaul)
     return accruals.freight_accrual(p.table("transfer_orders"), p.order_lookup, keyed)
+
+
+def invoice_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of invoices that bill the same orders or articles: possibly one bill sent twice."""
+    p = _plan(spark, base)
+    return overlaps.invoice_overlap(line_store.registered_lines(p), p.registered)
+
+
+def rate_card_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Rate-card entries next to what the carriers really bill for them."""
+    p = _plan(spark, base)
+    return fair_prices.rate_card_drift(p.consignments, p.linehaul, p.parcels, p.store_card, p.linehaul_card, p.area_ranges,
+                                       p.zone_matrix)
+
+
+def unpriced_line_estimates(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated fair prices of billed lines that no rate card prices."""
+    p = _plan(spark, base)
+    return fair_prices.unpriced_line_estimates(p.consignments, p.linehaul, p.parcels, p.linehaul_card)
+
+
+def carrier_switch_savings(spark: SparkSession, base: str) -> DataFrame:
+    """What each store's linehaul pallets would have cost with the cold-chain carrier."""
+    p = _plan(spark, base)
+    return savings.carrier_switch_savings(p.linehaul, p.order_lookup, p.store_card)
+
+
+def carton_consolidation_savings(spark: SparkSession, base: str) -> DataFrame:
+    """Carton cost saved by sending a store's consignments of one day as one."""
+    p = _plan(spark, base)
+    return savings.carton_consolidation_savings(p.consignments, p.store_card)
