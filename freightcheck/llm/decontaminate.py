@@ -9,7 +9,6 @@ the document are left out, and the words around the others are compared.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 from freightcheck.llm.storage import stored
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Up to so many words are tested while a document is read; more are left to the joins alone.
-MOST_WORDS = 20_000
+#: Up to so many distinct words, about 100 MB, are sent to all executors, which drop other words as they
+#: read a document; with more, every word takes part in the shuffled joins that follow. Results are the same.
+MOST_WORDS = 1_000_000
 
 
 def words(text: str) -> Column:
@@ -42,28 +42,20 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFram
     windows = _windows(items, width)
     texts = docs.select("doc_id", words("text").alias("words"))
     tokens = stored(_rarest(texts, windows), "benchmark-windows")
-    wanted = _test(tokens.select("token"))
-
-    def near(word: Column, at: Column) -> Column:
-        # The words from width - 1 before to width - 1 after an occurrence hold every window around it.
-        first = F.greatest(at - (width - 1), F.lit(0))
-        return F.when(wanted(word), F.struct(word.alias("word"), at.alias("at"), first.alias("from"),
-                                             F.slice("words", first + 1, at - first + width).alias("near")))
-
-    around = F.array_compact(F.transform("words", near))
     # A number for each row keeps repeated rows apart.
-    found = (texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").alias("n_words"),
-                          around.alias("around"))
-             .select("row", "doc_id", "n_words", F.explode_outer("around").alias("o"))
-             .select("row", "doc_id", "n_words", "o.*"))
+    every = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").alias("n_words"), "words")
+    found = _only(every.select("*", F.posexplode("words").alias("at", "word")), tokens.select("token"))
+    # The words from width - 1 before to width - 1 after an occurrence hold every window around it.
+    first = F.greatest(F.col("at") - (width - 1), F.lit(0))
+    found = found.select("row", "doc_id", "n_words", "word", "at", first.alias("from"),
+                         F.slice("words", first + 1, F.col("at") - first + width).alias("near"))
     here = "at - place - from"
-    hits = (found.where("word IS NOT NULL").join(tokens, F.col("word") == F.col("token"))
+    hits = (found.join(tokens, F.col("word") == F.col("token"))
             .where(f"at >= place AND at - place + size(window) <= n_words AND {here} >= 0")
             .where(f"slice(near, int({here}) + 1, size(window)) = window")
             .select("row", "doc_id", "n_words", F.expr("at - place").alias("first"),
                     F.expr("at - place + size(window) - 1").alias("last"), "items"))
-    every = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").alias("n_words"))
-    return _per_document(every, hits)
+    return _per_document(every.drop("words"), hits)
 
 
 def _per_document(every: DataFrame, hits: DataFrame) -> DataFrame:
@@ -87,20 +79,19 @@ def _windows(items: DataFrame, width: int) -> DataFrame:
             .groupBy("window").agg(F.collect_set("item_id").alias("items")))
 
 
-def _test(column: DataFrame) -> Callable[[Column], Column]:
-    """Tells whether a word is among those of a one-column table; always true if they are too many to test."""
-    found = [r[0] for r in column.distinct().limit(MOST_WORDS + 1).collect()]
-    if len(found) > MOST_WORDS:
-        return lambda word: F.lit(True)
-    return lambda word: word.isin(found)
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``word`` is in the one-column table ``wanted``; all rows if that is too large to send around."""
+    distinct = wanted.toDF("wanted").distinct()
+    if distinct.count() > MOST_WORDS:
+        return rows
+    return rows.join(F.broadcast(distinct), F.col("word") == F.col("wanted"), "left_semi")
 
 
 def _rarest(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """Adds the rarest word of each window in the documents, ``token``, and its ``place`` in the window."""
     windows = stored(windows, "benchmark-windows")
     listed = windows.select("window", "items", F.posexplode("window").alias("place", "token"))
-    known = _test(listed.select("token"))
-    counts = (texts.select(F.explode(F.filter("words", known)).alias("word"))
+    counts = (_only(texts.select(F.explode("words").alias("word")), listed.select("token"))
               .groupBy("word").agg(F.count("*").alias("n")))
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "place", "token"))
     return (listed.join(counts, F.col("token") == F.col("word"), "left").groupBy("window")
