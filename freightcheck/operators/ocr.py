@@ -133,11 +133,14 @@ def key_values(pages: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     texts = _joined_text(_children(blocks, ["KEY_VALUE_SET"]), pieces, "")
     keys = _numbered(blocks, (F.col("type") == "KEY_VALUE_SET") & F.col("is_key"), "key_no") \
         .select(*PAGE, "key_no", F.col("id").alias("parent_id"), "value_id")
-    return (keys.join(texts, [*PAGE, "parent_id"], "left")
-            .select(*PAGE, "key_no", "value_id", F.coalesce("words", F.lit("")).alias("key"))
-            .join(texts.select(*PAGE, F.col("parent_id").alias("value_id"), F.col("text").alias("value")),
-                  [*PAGE, "value_id"], "left")
-            .select(*PAGE, "key_no", "key", F.coalesce("value", F.lit("")).alias("value")))
+    # The blocks of both sides meet the texts in one join.
+    sides = keys.select(*PAGE, "key_no", F.explode(F.array(
+        F.struct(F.col("parent_id").alias("id"), F.lit(True).alias("names")),
+        F.struct(F.col("value_id").alias("id"), F.lit(False).alias("names")))).alias("side"))
+    return (sides.select(*PAGE, "key_no", F.col("side.id").alias("parent_id"), "side.names")
+            .join(texts, [*PAGE, "parent_id"], "left").groupBy(*PAGE, "key_no")
+            .agg(F.coalesce(F.max(F.when(F.col("names"), F.col("words"))), F.lit("")).alias("key"),
+                 F.coalesce(F.max(F.when(~F.col("names"), F.col("text"))), F.lit("")).alias("value")))
 
 
 def charge_tables(table_rows: DataFrame) -> DataFrame:
