@@ -8,10 +8,14 @@ from __future__ import annotations
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from freightcheck.operators.matching import match_orders
 from freightcheck.plans import jobs
+from freightcheck.plans.context import AuditPlan
 
 SKIP = {"incremental_invoice_intake", "status_update_stream"}
 NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -43,3 +47,10 @@ def test_scans_prune_columns_and_push_filters(spark, sf0001):
 def test_stage_log_reads_no_rate_cards_or_orders(spark, sf0001):
     files = " ".join(jobs.invoice_stage_log(spark, sf0001).inputFiles())
     assert "landing_files" in files and "rate_card_sheets" not in files and "transfer_orders" not in files
+
+
+def test_orders_are_not_broadcast(spark, sf0001):
+    plan = AuditPlan(spark, sf0001)
+    lines = spark.createDataFrame([("TOR1", "a")], "reference string, delivery_name string")
+    text = plan_text(match_orders(lines, F.col("reference"), plan.order_lookup, F.col("delivery_name")))
+    assert re.search(r"SortMergeJoin\nLeft keys \[1\]: \[_key", text)
