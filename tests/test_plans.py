@@ -13,6 +13,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from freightcheck.operators.extract import PARCEL_COLUMNS, parcel_lines
 from freightcheck.operators.matching import match_orders
 from freightcheck.plans import jobs
 from freightcheck.plans.context import AuditPlan
@@ -54,3 +55,21 @@ def test_orders_are_not_broadcast(spark, sf0001):
     lines = spark.createDataFrame([("TOR1", "a")], "reference string, delivery_name string")
     text = plan_text(match_orders(lines, F.col("reference"), plan.order_lookup, F.col("delivery_name")))
     assert re.search(r"SortMergeJoin\nLeft keys \[1\]: \[_key", text)
+
+
+def test_lines_of_one_statement_are_dealt_out(spark):
+    names = list(PARCEL_COLUMNS.values())
+    line = [{"FROM STATE": "NSW", "TO STATE": "NSW", "BILLED WEIGHT": "1"}.get(n, "7") for n in names]
+    rows = spark.range(1, 40_000).select(F.col("id").cast("int").alias("row_no"), F.array(*map(F.lit, line)).alias("cells"))
+    head = spark.createDataFrame([(0, names)], "row_no int, cells array<string>")
+    sheet = head.union(rows).select(F.lit("made-up.xlsx").alias("path"), F.lit("Invoice Detail").alias("sheet"), "*")
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        sizes = [r["count"] for r in parcel_lines(sheet).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 39_999 and max(sizes) < 30_000
