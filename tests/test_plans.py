@@ -21,6 +21,9 @@ from freightcheck.plans.context import AuditPlan
 SKIP = {"incremental_invoice_intake", "status_update_stream"}
 NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in SKIP)
+ORDERS_STAY = [
+    "duplicate_billed_orders",
+]
 FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
 
@@ -57,6 +60,20 @@ def test_orders_are_not_broadcast(spark, sf0001):
     assert re.search(r"SortMergeJoin\nLeft keys \[1\]: \[_key", text)
 
 
+@pytest.mark.parametrize("name", ORDERS_STAY)
+def test_report_sends_no_orders_to_all_executors(spark, sf0001, name):
+    broadcasts, scans = [], 0
+    for line in getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString().split("\n"):
+        depth = len(re.match(r"[ :+-]*", line)[0])
+        broadcasts = [d for d in broadcasts if d < depth]
+        if "BroadcastExchange" in line:
+            broadcasts.append(depth)
+        elif "FileScan parquet [tor_no" in line:
+            scans += 1
+            assert not broadcasts
+    assert scans
+
+
 def test_lines_of_one_statement_are_dealt_out(spark):
     names = list(PARCEL_COLUMNS.values())
     line = [{"FROM STATE": "NSW", "TO STATE": "NSW", "BILLED WEIGHT": "1"}.get(n, "7") for n in names]
