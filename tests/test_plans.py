@@ -23,6 +23,7 @@ NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in SKIP)
 ORDERS_STAY = [
     "duplicate_billed_orders",
+    "freight_accrual",
 ]
 FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
