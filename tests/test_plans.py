@@ -24,6 +24,7 @@ NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
 ORDERS_STAY = [
     "duplicate_billed_orders",
     "freight_accrual",
+    "invoice_overlap",
 ]
 FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
