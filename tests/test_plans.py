@@ -25,6 +25,7 @@ ORDERS_STAY = [
     "duplicate_billed_orders",
     "freight_accrual",
     "invoice_overlap",
+    "invoice_register",
 ]
 FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
