@@ -26,6 +26,7 @@ ORDERS_STAY = [
     "freight_accrual",
     "invoice_overlap",
     "invoice_register",
+    "invoice_review_flags",
 ]
 FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
