@@ -28,6 +28,7 @@ ORDERS_STAY = [
     "invoice_register",
     "invoice_review_flags",
     "sales_invoice_audit",
+    "sales_line_report",
 ]
 FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
