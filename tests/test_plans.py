@@ -29,6 +29,7 @@ ORDERS_STAY = [
     "invoice_review_flags",
     "sales_invoice_audit",
     "sales_line_report",
+    "unbilled_transfer_orders",
 ]
 FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
