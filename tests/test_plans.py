@@ -31,6 +31,9 @@ ORDERS_STAY = [
     "sales_line_report",
     "unbilled_transfer_orders",
 ]
+SHARED_TABLES_STORED = [
+    "carrier_variance_overview",
+]
 FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
 
@@ -81,6 +84,12 @@ def test_report_sends_no_orders_to_all_executors(spark, sf0001, name):
     assert scans
 
 
+@pytest.mark.parametrize("name", SHARED_TABLES_STORED)
+def test_report_on_many_audits_has_a_small_plan(spark, sf0001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    assert "InMemoryRelation" not in text and "transfer_orders" not in text
+
+
 def test_lines_of_one_statement_are_dealt_out(spark):
     names = list(PARCEL_COLUMNS.values())
     line = [{"FROM STATE": "NSW", "TO STATE": "NSW", "BILLED WEIGHT": "1"}.get(n, "7") for n in names]
