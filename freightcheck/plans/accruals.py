@@ -27,7 +27,7 @@ def freight_accrual(orders: DataFrame, lookup: DataFrame, keyed: DataFrame) -> D
               .agg(F.count("*").alias("open_orders")))
     same = F.col("source").eqNullSafe(F.col("s")) & F.col("dest_state").eqNullSafe(F.col("d"))
     n = F.col("billed_orders").cast("decimal(12,0)")
-    return opened.join(lanes, same, "left").select(
+    return opened.join(lanes.hint("merge"), same, "left").select(
         "source", "dest_state", "month", "open_orders", F.coalesce("billed_orders", F.lit(0)).alias("billed_orders"),
         money(F.col("cost") / n).alias("mean_cost"),
         money(F.col("open_orders").cast("decimal(10,0)") * F.col("cost") / n).alias("accrual"))
