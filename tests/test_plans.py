@@ -90,7 +90,7 @@ def test_report_on_many_audits_has_a_small_plan(spark, sf0001, name):
     assert "InMemoryRelation" not in text and "transfer_orders" not in text
 
 
-@pytest.mark.parametrize("name", ["freight_accrual"])
+@pytest.mark.parametrize("name", ["freight_accrual", "unbilled_transfer_orders"])
 def test_report_on_orders_has_no_audit_in_its_plan(spark, sf0001, name):
     files = " ".join(getattr(jobs, name)(spark, sf0001).inputFiles())
     assert "transfer_orders" in files and "sheet_rows" not in files and "ocr_pages" not in files
