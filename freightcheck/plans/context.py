audited_line_store: store the extracted tables that several steps start from

Symptom: audited_line_store extracted the same invoices again for the audits, the register, the quarantine list and the list of covered paths.
Evidence: With 246,110 sheet rows it read 6,625,359 rows and shuffled 111 MB; four of its writes each read all sheets again only to know the registered invoices.
Fix: A plan that stores its tables now also stores document headers, consignment and parcel lines, OCR table cells and the registered invoices, each the first time it is needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2851 -> 1808 s, shuffle 11.93 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 14.60 -> 5.66 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 428 -> 428 MB; at 6 GB of input CPU 11517 -> 6213 s, shuffle 72.98 -> 35.30 GB, spill 0.14 -> 0.15 GB, read 87.65 -> 34.83 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 923 -> 956 MB; with hot keys, at 1 GB of input CPU 2434 -> 1760 s, shuffle 11.92 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 14.60 -> 5.65 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 428 -> 428 MB.

@@ -70,6 +70,13 @@ class AuditPlan:
         self._kept.append(kept)
         return kept
 
+    def share(self, df: DataFrame) -> DataFrame:
+        """Keep an extracted table that audits, register and quarantine build on, if this plan stores its tables.
+
+        Otherwise it stays part of the plan of each report, which then reads only what it needs.
+        """
+        return self.keep(df) if self.store else df
+
     def release(self) -> None:
         """Drop the persisted tables of this plan once its results are stored."""
         for df in self._kept:
@@ -100,7 +107,7 @@ class AuditPlan:
     # ----- extraction -----------------------------------------------------
     @cached_property
     def cold_chain_headers(self) -> DataFrame:
-        return extract.cold_chain_header(self.sheet_rows)
+        return self.share(extract.cold_chain_header(self.sheet_rows))
 
     @cached_property
     def sales_lines(self) -> DataFrame:
@@ -108,15 +115,15 @@ class AuditPlan:
 
     @cached_property
     def consignment_lines(self) -> DataFrame:
-        return extract.consignment_lines(self.sheet_rows)
+        return self.share(extract.consignment_lines(self.sheet_rows))
 
     @cached_property
     def parcel_lines(self) -> DataFrame:
-        return extract.parcel_lines(self.sheet_rows, self.parcel_state)
+        return self.share(extract.parcel_lines(self.sheet_rows, self.parcel_state))
 
     @cached_property
     def parcel_headers(self) -> DataFrame:
-        return extract.parcel_header(self.parcel_lines)
+        return self.share(extract.parcel_header(self.parcel_lines))
 
     @cached_property
     def order_report(self) -> DataFrame:
@@ -130,7 +137,7 @@ class AuditPlan:
 
     @cached_property
     def ocr_table_cells(self) -> DataFrame:
-        return ocr.table_cells(self.ocr_pages, self.ocr_blocks)
+        return self.share(ocr.table_cells(self.ocr_pages, self.ocr_blocks))
 
     @cached_property
     def ocr_key_values(self) -> DataFrame:
@@ -146,7 +153,7 @@ class AuditPlan:
 
     @cached_property
     def linehaul_headers(self) -> DataFrame:
-        return ocr.linehaul_header(self.ocr_key_values)
+        return self.share(ocr.linehaul_header(self.ocr_key_values))
 
     # ----- reference data -------------------------------------------------
     @cached_property
@@ -215,9 +222,10 @@ class AuditPlan:
     def registered(self) -> DataFrame:
         """The registered invoices without their status, for reports that need no audit to know them.
 
-        It isn't persisted, so a report on one carrier reads only that carrier's documents.
+        It isn't persisted, so a report on one carrier reads only that carrier's documents. A plan
+        that stores its tables serves reports on all of them, and stores it too.
         """
-        return registered_invoices(self.accepted_uploads, self.headers, self.vendor)
+        return self.share(registered_invoices(self.accepted_uploads, self.headers, self.vendor))
 
     @cached_property
     def register(self) -> DataFrame:

@@ -96,6 +96,33 @@ def test_report_on_orders_has_no_audit_in_its_plan(spark, sf0001, name):
     assert "transfer_orders" in files and "sheet_rows" not in files and "ocr_pages" not in files
 
 
+def test_stored_plan_extracts_each_document_once(spark, sf0001):
+    plan = AuditPlan(spark, sf0001, store=True)
+    for table in (plan.registered, plan.quarantine, plan.linehaul_lines):
+        files = " ".join(table.inputFiles())
+        assert files and "sheet_rows" not in files and "ocr_pages" not in files
+    # Compressed cells look small, but only their headers and counts are sent to all executors.
+    assert "BuildLeft" not in plan_text(plan.linehaul_lines)
+
+
+def test_stored_headers_register_the_same_invoices(spark, sf0001):
+    # Made-up workbooks: rows that come twice, and covers without a number, a path or any text.
+    cover = [("a.xlsx", [None, "Invoice 12"]), ("a.xlsx", [None, "Invoice 12"]), ("b.xlsx", [None, None]),
+             ("", [None, "Invoice 13"]), (None, [None, "Invoice 14"]), ("c.xlsx", [])]
+    sheets = spark.createDataFrame([(path, "Cover", 0, 1, cells) for path, cells in cover],
+                                   "path string, sheet string, sheet_no int, row_no int, cells array<string>")
+    uploads = spark.createDataFrame([(i, path, kind) for i, (path, kind) in enumerate([
+        ("a.xlsx", "COLDCHAIN"), ("a.xlsx", "COLDCHAIN"), ("b.xlsx", "COLDCHAIN"), ("", "COLDCHAIN"), ("c.xlsx", "OTHER"),
+        (None, "COLDCHAIN")])], "upload_id long, path string, invoice_type string").selectExpr(
+        "*", "timestamp'2024-01-01' AS uploaded_at", "1L AS n_bytes")
+    found = []
+    for store in (False, True):
+        plan = AuditPlan(spark, sf0001, inputs={"sheet_rows": sheets, "landing_files": uploads}, store=store)
+        found.append((sorted(map(str, plan.registered.collect())), sorted(map(str, plan.quarantine.collect()))))
+        assert sorted((r.invoice_path, r.invoice_id) for r in plan.registered.collect()) == [("", 13), ("a.xlsx", 12)]
+    assert found[0] == found[1]
+
+
 def test_lines_of_one_statement_are_dealt_out(spark):
     names = list(PARCEL_COLUMNS.values())
     line = [{"FROM STATE": "NSW", "TO STATE": "NSW", "BILLED WEIGHT": "1"}.get(n, "7") for n in names]
