carrier_claims: store the audits that the claims are computed from

Symptom: carrier_claims extracted the same invoices again for the audits, the register and the credit lines, in one plan that the driver could hardly hold.
Evidence: With 246,110 sheet rows and 750 MB of driver heap it was stopped at 1506 MB of driver memory. With 4 GB of heap it read 3,861,490 rows and shuffled 89 MB.
Fix: The job stores its audits and the tables they start from, as other reports on all audits do, and computes the claims from these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2792 -> 1815 s, shuffle 9.82 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 5.56 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 421 -> 428 MB; at 6 GB of input CPU 10177 -> 6998 s, shuffle 62.74 -> 41.80 GB, spill 4.88 -> 0.15 GB, read 63.23 -> 33.91 GB, longest task 59 -> 28 s, peak JVM execution memory of a task 1376 -> 956 MB; with hot keys, at 1 GB of input CPU 2542 -> 2202 s, shuffle 9.82 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 10.58 -> 5.55 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 336 -> 428 MB.

@@ -389,7 +389,7 @@ def line_gap_percentiles(spark: SparkSession, base: str) -> DataFrame:
 
 def carrier_claims(spark: SparkSession, base: str) -> DataFrame:
     """Lines to reclaim money for from the carriers, with the amount and the reason."""
-    return claims.claims_of(_plan(spark, base))
+    return claims.claims_of(_plan(spark, base, store=True))
 
 
 def order_match_repair(spark: SparkSession, base: str) -> DataFrame:

@@ -32,6 +32,7 @@ ORDERS_STAY = [
     "unbilled_transfer_orders",
 ]
 SHARED_TABLES_STORED = [
+    "carrier_claims",
     "carrier_variance_overview",
 ]
 FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
