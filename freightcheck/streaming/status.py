@@ -86,9 +86,6 @@ def run_status_stream(spark: SparkSession, base: str, register: DataFrame, targe
 def streamed_statuses(spark: SparkSession, base: str) -> DataFrame:
     """Run a fresh decision stream over ``base`` and return every invoice's status."""
     run = f"{shared_root(spark)}/freightcheck-status-{uuid.uuid4().hex}"
-    plan = AuditPlan(spark, base)
-    write_partition(plan.register, f"{run}/tables", "register", 0)
-    plan.release()
-    register = read_stored(spark, f"{run}/tables", "register").drop("batch_id")
+    register = AuditPlan(spark, base, store=True).register
     run_status_stream(spark, base, register, f"{run}/tables", f"{run}/checkpoint")
     return current_statuses(spark, register, f"{run}/tables")

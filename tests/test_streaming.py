@@ -9,8 +9,9 @@ import pytest
 
 from freightcheck.plans import jobs
 from freightcheck.plans.batch import read_stored, run_audit, write_partition
-from freightcheck.plans.context import DEFAULT_VENDOR
+from freightcheck.plans.context import AuditPlan, DEFAULT_VENDOR
 from freightcheck.sources.tables import read_table
+from freightcheck.streaming import status
 from freightcheck.streaming.intake import process_uploads, run_intake, upload_stream
 from freightcheck.streaming.status import streamed_statuses
 
@@ -63,6 +64,14 @@ def test_decision_stream_matches_batch(spark, sf0001):
     assert _rows(streamed_statuses(spark, sf0001), cols) == _rows(jobs.invoice_status_apply(spark, sf0001), cols)
 
 
+def test_decision_stream_extracts_each_document_once(spark, sf0001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(status, "AuditPlan", lambda *args, **kw: plans.append(AuditPlan(*args, **kw)) or plans[-1])
+    streamed_statuses(spark, sf0001)
+    files = " ".join(plans[0].registered.inputFiles())
+    assert files and "sheet_rows" not in files and "ocr_pages" not in files
+
+
 def test_stored_run_is_idempotent(spark, sf0001):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tables"
     run_audit(spark, sf0001, target, DEFAULT_VENDOR, batch_id=0, remittance={"payment_advice": "DIRECT CREDIT"})
